@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -23,6 +25,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     so every executor and a restarted driver see the same files.
     """
     value = _configured(spark)
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by all its tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="casemetrics-"))
+        value = _configured(spark)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
