@@ -1,0 +1,63 @@
+"""Bounded-memory summaries: frequent values and distinct counts.
+
+Frequent values use Misra-Gries summaries, which are mergeable (Agarwal et
+al., "Mergeable Summaries", PODS 2012).  Each task folds its Arrow batches
+into at most ``k`` counters: when more than ``k`` values are held, the
+(k+1)-th largest count is subtracted from every counter and non-positive
+ones are dropped.  A value's counter undercounts its true frequency in the
+task by at most ``n_task / (k + 1)``, so the sum of the task summaries
+(one small shuffle of at most ``k`` rows per task) undercounts by at most
+``N / (k + 1)`` and never overcounts.  A single hot value -- a third of all
+rows, say -- is just one counter in every task.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "value string, weight long, is_total boolean"
+
+
+def frequent_value_summaries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Per task: up to ``k`` (value, counter) rows plus one row with the task's total."""
+
+    def summarize(batches):
+        counters: dict = {}
+        total = 0
+        for pdf in batches:
+            values = pdf[column].dropna()
+            total += len(values)
+            for value, n in values.value_counts(sort=False).items():
+                counters[value] = counters.get(value, 0) + int(n)
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {v: n - cut for v, n in counters.items() if n > cut}
+        rows = pd.DataFrame({
+            "value": list(counters.keys()),
+            "weight": pd.Series(list(counters.values()), dtype="int64"),
+            "is_total": False,
+        })
+        totals = pd.DataFrame({"value": [None], "weight": pd.Series([total], dtype="int64"), "is_total": [True]})
+        yield pd.concat([rows, totals], ignore_index=True)
+
+    return df.select(column).mapInPandas(summarize, SUMMARY_SCHEMA)
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int | None = None) -> DataFrame:
+    """Values holding at least ``share`` of the non-null rows, with estimated counts.
+
+    Every value with at least ``share * N`` rows is returned; a value is
+    returned only if its estimate, a lower bound within ``N / (k + 1)`` of
+    the truth, reaches ``(share - 1/(k+1)) * N``.  ``k`` defaults to
+    ``20 / share`` counters, so estimates are within ``share / 20 * N``.
+    """
+    k = k or int(round(20 / share))
+    summaries = frequent_value_summaries(df, column, k)
+    merged = summaries.groupBy("value", "is_total").agg(F.sum("weight").alias("est"))
+    total: Column = merged.where("is_total").select(F.sum("est")).scalar()
+    floor = F.lit(share - 1.0 / (k + 1)) * total
+    return merged.where(~F.col("is_total") & (F.col("est") >= floor)).select(
+        F.col("value").alias(column), F.col("est").cast("bigint").alias("est_lines")
+    )
