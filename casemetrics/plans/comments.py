@@ -16,7 +16,7 @@ from casemetrics.functions.numeric import round_half_even
 from casemetrics.functions.similarity import best_tag_scores, candidate_length_bounds
 from casemetrics.functions.text import WORD_CLASS, collapse_hashes, na_to_null, ustrip
 from casemetrics.operators.pivots import contribution_breakdown, count_pivot
-from casemetrics.operators.tagging import comment_label, normalized_comment
+from casemetrics.operators.tagging import label_comments, normalized_comment
 from casemetrics.plans import sqlparts as q
 from casemetrics.plans.rate import enriched_cases, group_lookup, map_groups, rate_inputs
 from casemetrics.sources.tables import latest_export, read_table
@@ -24,10 +24,7 @@ from casemetrics.sources.tables import latest_export, read_table
 
 def labelled(cases: DataFrame) -> DataFrame:
     """Case rows with ``cleaned_comments`` and an NA-aware ``_case_id`` for counting."""
-    return cases.withColumns({
-        "cleaned_comments": comment_label("advisor_comments"),
-        "_case_id": na_to_null("case_id"),
-    })
+    return label_comments(cases).withColumn("_case_id", na_to_null("case_id"))
 
 
 def latest_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from casemetrics.config import COMMENT_LABELS
 from casemetrics.functions.text import clean_text, collapse_hashes, norm_lower, ustrip
 from casemetrics.operators.dedup import distinct_lines
-from casemetrics.operators.tagging import comment_label
+from casemetrics.operators.tagging import label_comments
 from casemetrics.plans.weekly import is_invalid_loose
 from casemetrics.sources.tables import latest_export_time, read_table
 
@@ -119,9 +119,8 @@ def comment_tag_pipeline() -> Pipeline:
 def comment_tag_model(spark: SparkSession, data_dir: str, holdout_percent: int = 20) -> DataFrame:
     """Rule label and learned label of every held-out distinct comment text."""
     cases = read_table(spark, data_dir, "case_rows").where(F.col("advisor_comments").isNotNull())
-    labelled = cases.select(
-        comment_text("advisor_comments").alias("text"),
-        comment_label("advisor_comments").alias("rule_label"),
+    labelled = label_comments(cases, out="rule_label").select(
+        comment_text("advisor_comments").alias("text"), "rule_label",
     ).where((F.col("rule_label") != "Blanks") & (F.length("text") > 0))
     texts = labelled.groupBy("text", "rule_label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     bucket = F.pmod(F.xxhash64("text"), F.lit(100))

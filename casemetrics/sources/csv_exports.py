@@ -41,6 +41,8 @@ def load_csv_exports(
         .option("inferSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", False)
         .option("pathGlobFilter", file_glob)
         .csv(path)

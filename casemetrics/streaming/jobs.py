@@ -21,7 +21,7 @@ from casemetrics import __version__
 from casemetrics.functions.temporal import parse_export_ts
 from casemetrics.functions.text import na_to_null
 from casemetrics.operators.merge import StoredVersions
-from casemetrics.operators.tagging import comment_label
+from casemetrics.operators.tagging import label_comments
 from casemetrics.plans import sqlparts as q
 from casemetrics.plans.merges import CASE_HISTORY_MERGE_SQL, case_view, merge_cases
 from casemetrics.plans.weekly import is_invalid_loose
@@ -115,9 +115,9 @@ def _totals_job(spark: SparkSession, name: str, folder: str, schema: StructType,
 
 
 def label_totals(lines: DataFrame) -> DataFrame:
-    return lines.select(comment_label("advisor_comments").alias("cleaned_comments")).groupBy(
-        "cleaned_comments"
-    ).agg(F.count(F.lit(1)).alias("lines"))
+    return label_comments(lines.select("advisor_comments")).groupBy("cleaned_comments").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
 
 
 def late_window_totals(lines: DataFrame) -> DataFrame:
