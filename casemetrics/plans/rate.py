@@ -116,15 +116,14 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many newest case rows the exact enrichment matched, and report sizes."""
     cases, res = latest_rate_inputs(spark, data_dir)
     e = enriched_cases(cases, res)
-    stats = e.agg(
+    cats = category_rates(cases, res).select(F.count(F.lit(1))).scalar()
+    mgrs = manager_rate_table(cases, res).select(F.count(F.lit(1))).scalar()
+    return e.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if("matched").alias("matched_rows"),
         F.count("cross_check").alias("cross_check_rows"),
         F.count_if(F.col("cross_check").isNull()).alias("fallback_rows"),
-    )
-    cats = category_rates(cases, res).agg(F.count(F.lit(1)).alias("categories"))
-    mgrs = manager_rate_table(cases, res).agg(F.count(F.lit(1)).alias("managers"))
-    return stats.crossJoin(cats).crossJoin(mgrs)
+    ).select("*", cats.alias("categories"), mgrs.alias("managers"))
 
 
 def fallback_skills(spark: SparkSession, data_dir: str) -> DataFrame:
