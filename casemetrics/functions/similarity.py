@@ -76,7 +76,9 @@ def best_tag_scores(texts: Column, tags: Sequence[str]) -> Column:
         scores_out = batch.map(lambda t: scored[t][1] if isinstance(t, str) else None)
         return pd.DataFrame({"best_tag": tags_out, "best_score": scores_out.astype("float64")})
 
-    return _score(texts)
+    # Declared non-deterministic only so the optimizer never copies the call
+    # (e.g. into a pushed-down filter): it is evaluated once per row.
+    return _score.asNondeterministic()(texts)
 
 
 def fuzzy_tag(texts: Column, tags: Sequence[str], threshold: float) -> Column:

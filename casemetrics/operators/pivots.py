@@ -3,15 +3,15 @@
 Pivots are one grouped aggregation with a conditional count per label
 (Spark's ``pivot`` with a fixed value list plans the same way), so every
 label has a column even when it never occurs and no extra job discovers the
-values.  The total row is an aggregate of the already-grouped result; the
-shuffle below both branches is the same exchange and Spark reuses it.
+values.  Totals come from the same aggregation (``rollup``), never from a
+second pass over the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemetrics.functions.numeric import percent_text
@@ -32,22 +32,34 @@ def count_pivot(
 
     Columns: index, [is_total], one per label, grand_total.  With
     ``total_row`` a final row named 'Grand Total' holds the column sums; it
-    is present (all zeros) even when there are no rows.
+    is present (all zeros) even when there are no rows.  Body and total come
+    from one ``rollup`` aggregation, so the input is read and shuffled once.
     """
     names = [label_column_name(l) for l in labels]
     cells = [
         F.count(F.when(F.col(label_col) == l, F.col(count_col))).alias(n)
         for l, n in zip(labels, names)
     ]
-    body = df.where(F.col(index).isNotNull()).groupBy(index).agg(*cells)
-    body = body.withColumn("grand_total", sum((F.col(n) for n in names), F.lit(0)).cast("bigint"))
+    rows = df.where(F.col(index).isNotNull()).select(index, label_col, count_col)
+    grand = sum((F.col(n) for n in names), F.lit(0)).cast("bigint")
     if not total_row:
-        return body.select(index, *names, "grand_total")
-    body = body.withColumn("is_total", F.lit(False))
-    total = body.agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in [*names, "grand_total"]]
-    ).select(F.lit(GRAND_TOTAL).alias(index), F.lit(True).alias("is_total"), *names, "grand_total")
-    return body.select(index, "is_total", *names, "grand_total").unionByName(total)
+        body = rows.groupBy(index).agg(*cells)
+        return body.select(index, *names, grand.alias("grand_total"))
+    # One padding row that counts nothing guarantees the total row of the rollup.
+    pad = df.sparkSession.range(1).select(
+        F.lit(None).cast(df.schema[index].dataType).alias(index),
+        F.lit(None).cast(df.schema[label_col].dataType).alias(label_col),
+        F.lit(None).cast(df.schema[count_col].dataType).alias(count_col),
+    )
+    rolled = rows.unionByName(pad).rollup(index).agg(*cells, F.grouping(index).alias("_total"))
+    rolled = rolled.where((F.col("_total") == 1) | F.col(index).isNotNull())
+    is_total = F.col("_total") == 1
+    return rolled.select(
+        F.when(is_total, F.lit(GRAND_TOTAL)).otherwise(F.col(index)).alias(index),
+        is_total.alias("is_total"),
+        *[F.col(n).cast("bigint").alias(n) for n in names],
+        grand.alias("grand_total"),
+    )
 
 
 def contribution_breakdown(
@@ -88,10 +100,11 @@ def contribution_breakdown(
         .groupBy(*by, F.col(group_col).alias("group_name"), F.col(label_col).alias("label"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    totals = counts.groupBy(*by, "group_name").agg(F.sum("_n").alias("_group_n"))
-    cells = grid.join(counts, [*by, "group_name", "label"], "left").join(totals, [*by, "group_name"], "left")
+    cells = grid.join(counts, [*by, "group_name", "label"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0))
-    group_n = F.coalesce(F.col("_group_n"), F.lit(0))
+    # Group totals over the grid itself (eight rows per group), so the
+    # labelled rows are aggregated once and read once.
+    group_n = F.sum(n).over(Window.partitionBy(*by, "group_name"))
     is_sub = F.col("label").isNull()
     return cells.select(
         *by,

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
@@ -71,7 +72,7 @@ def invalid_case_features(cases: DataFrame) -> DataFrame:
     })
 
 
-def invalid_case_pipeline() -> Pipeline:
+def invalid_case_features_pipeline() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="question", outputCol="_tokens", pattern="\\W+", toLowercase=True),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 15),
@@ -80,19 +81,28 @@ def invalid_case_pipeline() -> Pipeline:
         OneHotEncoder(inputCol="_skill_ix", outputCol="_skill_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=["_tfidf", "_skill_vec", "prior_cases_log", "prior_invalid_rate"],
                         outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
 
 
 def invalid_case_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the newest export's requests from a model trained on the earlier exports."""
+    """Scores of the newest export's requests from a model trained on the earlier exports.
+
+    The feature stages are fitted first and the training vectors cached, so
+    each question is tokenized once; the classifier then iterates over the
+    cached vectors.
+    """
     cases = read_table(spark, data_dir, "case_rows")
     newest = latest_export_time(cases)
     data = invalid_case_features(cases)
     train = data.where(F.col("exported_at") < F.lit(newest))
-    test = data.where(F.col("exported_at") == F.lit(newest))
-    model = invalid_case_pipeline().fit(train)
-    scored = model.transform(test)
+    features = invalid_case_features_pipeline().fit(train)
+    vectors = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
+        model = classifier.fit(vectors)
+    finally:
+        vectors.unpersist()
+    scored = model.transform(features.transform(data.where(F.col("exported_at") == F.lit(newest))))
     return scored.select(
         "source_file", "line_no", "exported_at", "label",
         vector_to_array("probability")[1].alias("invalid_probability"),
@@ -112,7 +122,7 @@ def comment_tag_pipeline() -> Pipeline:
         NGram(inputCol="_chars", outputCol="_grams", n=3),
         HashingTF(inputCol="_grams", outputCol="features", numFeatures=1 << 14),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                           family="multinomial", maxIter=60, regParam=0.001),
+                           family="multinomial", maxIter=40, regParam=0.001),
     ])
 
 
@@ -124,9 +134,12 @@ def comment_tag_model(spark: SparkSession, data_dir: str, holdout_percent: int =
     ).where((F.col("rule_label") != "Blanks") & (F.length("text") > 0))
     texts = labelled.groupBy("text", "rule_label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     bucket = F.pmod(F.xxhash64("text"), F.lit(100))
-    train = texts.where(bucket >= holdout_percent)
+    train = texts.where(bucket >= holdout_percent).persist(StorageLevel.MEMORY_AND_DISK)
     test = texts.where(bucket < holdout_percent)
-    model = comment_tag_pipeline().fit(train)
+    try:
+        model = comment_tag_pipeline().fit(train)
+    finally:
+        train.unpersist()
     labels = model.stages[0].labels
     to_label = F.element_at(F.array(*[F.lit(l) for l in labels]), F.col("prediction").cast("int") + 1)
     return model.transform(test).select(
