@@ -37,14 +37,19 @@ def job_root(spark: SparkSession, name: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/casemetrics-{__version__}/{name}/{storage.dataset_id(source)}"
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet") -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream (oldest files first)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+def read_landing(
+    spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
+    max_files_per_batch: int | None = None,
+) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream (oldest files first).
+
+    By default a micro-batch takes every file that has landed, so a large
+    landing is merged in few batches; ``max_files_per_batch`` bounds it.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(folder)
 
 
 def dedup_lines(stream: DataFrame, allowance: str = REDELIVERY_ALLOWANCE) -> DataFrame:

@@ -67,6 +67,7 @@ def test_keep_first_keeps_null_category_and_null_keys(spark):
     assert got == {("C1", None): "y", ("C1", "ann"): None}
 
 
+# made up for the test: people, supervisors and cases of a small worked example
 RES = [
     ("C1", "ann", "m1", A, "f", 2),
     ("C1", "ann", "m2", B, "f", 3),
@@ -127,6 +128,7 @@ QUEUE_VIEWS = (QueueView("All", "S"),)
 
 
 def test_queue_statistics_and_histogram(spark):
+    # made up for the test: ages and dates covering blanks, junk, negatives and a bad date
     ages = ["0", "9.99", "10", "35", "-1", None, "x"]
     rows = [("S", a, a, a, "2021-01-01", t, "f", i) for i, (a, t) in enumerate(zip(
         ages, ["2021-01-02 12:00:00", "2020-12-31 12:00:00", "bad", None, None, None, None]))]
@@ -145,7 +147,7 @@ def test_queue_statistics_and_histogram(spark):
 
 
 def test_heavy_hitters_with_few_counters_and_a_hot_key(spark):
-    # one login holds a third of the rows; many others are rare
+    # made up for the test: one login holds a third of the rows; many others are rare
     values = ["hot"] * 3000 + [f"p{i % 700}" for i in range(5000)] + ["warm"] * 1000 + [None] * 50
     df = spark.createDataFrame([(v,) for v in values], "r string").repartition(8)
     k = 40
