@@ -6,6 +6,10 @@ run the current report.  Readers take the newest manifest, so a new run
 replaces the previous report atomically and a failed run changes nothing.
 Old runs are left in place for the owner's retention policy.
 
+Aggregated tables are written in presentation order (keys ascending,
+totals last, views and metrics in configured order); detail tables keep
+their natural order, since sorting them would be a global sort.
+
 Intermediate tables shared by several outputs (enriched cases, labelled
 comments, queue view rows) are persisted for the duration of the writes
 and released afterwards; a lost executor only means recomputing its blocks.
@@ -20,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemetrics.config import COMMENT_LABELS
+from casemetrics.config import COMMENT_LABELS, QUEUE_METRICS, default_queue_views
 from casemetrics.operators.pivots import count_pivot
 from casemetrics.operators.queue import age_histogram, view_lag, view_rows, view_stats
 from casemetrics.plans import comments, rate, weekly
@@ -64,8 +68,8 @@ def rate_report_tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, Da
     )
     tables = {
         "source_data": enriched.drop("matched"),
-        "category_rates": rate.category_rates(cases, res),
-        "manager_rates": rate.manager_rate_table(cases, res),
+        "category_rates": rate.category_rates(cases, res).orderBy("category"),
+        "manager_rates": rate.manager_rate_table(cases, res).orderBy("manager"),
         "coverage": coverage,
     }
     return tables, [enriched]
@@ -83,22 +87,26 @@ def weekly_scorecard_tables(spark: SparkSession, data_dir: str, as_of: dt.date |
     tables = {
         "regional_cases": regional,
         "invalid_cases": invalid,
-        "case_counts": weekly.per_person_counts(regional, "requester", "case_count"),
-        "invalid_counts": weekly.per_person_counts(invalid, "requester", "invalid_case_count"),
+        "case_counts": weekly.per_person_counts(regional, "requester", "case_count").orderBy("associate"),
+        "invalid_counts": weekly.per_person_counts(invalid, "requester", "invalid_case_count").orderBy("associate"),
         "eligible_resolutions": eligible,
-        "resolve_counts": weekly.per_person_counts(eligible, "associate", "resolve_count"),
-        "scorecard": weekly.scorecard_constants(card),
+        "resolve_counts": weekly.per_person_counts(eligible, "associate", "resolve_count").orderBy("associate"),
+        "scorecard": weekly.scorecard_constants(card).orderBy("associate"),
     }
     return tables, [regional]
 
 
 def queue_report_tables(spark: SparkSession, data_dir: str):
     rows = view_rows(latest_export(read_table(spark, data_dir, "queue_rows")))
+    views = F.array(*[F.lit(v.name) for v in default_queue_views()])
+    metrics = F.array(*[F.lit(label) for _, label in QUEUE_METRICS])
+    view_order = F.array_position(views, F.col("view"))
+    metric_order = F.array_position(metrics, F.col("metric"))
     tables = {
         "view_rows": rows,
-        "view_stats": view_stats(rows),
-        "view_lag": view_lag(rows),
-        "age_histogram": age_histogram(rows),
+        "view_stats": view_stats(rows).orderBy(view_order, metric_order),
+        "view_lag": view_lag(rows).orderBy(view_order),
+        "age_histogram": age_histogram(rows).orderBy(view_order, "position"),
     }
     return tables, [rows]
 
@@ -117,11 +125,13 @@ def comment_report_tables(spark: SparkSession, data_dir: str):
             ordered.append("cleaned_comments")
     tables = {
         "cleaned_data": rows.select(*ordered, "cross_check", "enriched_category", "category_group"),
-        "label_counts": comments.label_counts(rows),
-        "by_resolver": count_pivot(rows, "resolver", "cleaned_comments", COMMENT_LABELS, "_case_id"),
-        "by_skip_level": count_pivot(rows, "skip_manager", "cleaned_comments", COMMENT_LABELS, "_case_id", True),
-        "by_manager": count_pivot(rows, "requester_supervisor", "cleaned_comments", COMMENT_LABELS, "_case_id", True),
-        "by_category": comments.breakdown(rows),
+        "label_counts": comments.label_counts(rows).orderBy("cleaned_comments"),
+        "by_resolver": count_pivot(rows, "resolver", "cleaned_comments", COMMENT_LABELS, "_case_id").orderBy("resolver"),
+        "by_skip_level": count_pivot(rows, "skip_manager", "cleaned_comments", COMMENT_LABELS, "_case_id", True)
+        .orderBy("is_total", "skip_manager"),
+        "by_manager": count_pivot(rows, "requester_supervisor", "cleaned_comments", COMMENT_LABELS, "_case_id", True)
+        .orderBy("is_total", "requester_supervisor"),
+        "by_category": comments.breakdown(rows).orderBy("position"),
     }
     return tables, [rows]
 

@@ -7,11 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemetrics import __version__
 from casemetrics.functions.text import clean_text, na_to_null
 from casemetrics.operators.merge import StoredVersions, merge_state
 from casemetrics.plans import sqlparts as q
-from casemetrics.session import checkpoint_root
+from casemetrics.session import state_root
 from casemetrics.sources import storage
 from casemetrics.sources.tables import export_times, read_table
 
@@ -93,14 +92,14 @@ def merge_exports(
 
 def case_history_merge(spark: SparkSession, data_dir: str, exports_per_run: int | None = None) -> DataFrame:
     """The current-case table: one row per case ID, newest export and last line winning."""
-    root = f"{checkpoint_root(spark)}/casemetrics-{__version__}/case_history/{storage.dataset_id(data_dir)}"
+    root = f"{state_root(spark)}/case_history/{storage.dataset_id(data_dir)}"
     state = merge_exports(spark, read_table(spark, data_dir, "case_rows"), root, merge_cases, exports_per_run)
     return case_view(state)
 
 
 def resolution_history_merge(spark: SparkSession, data_dir: str, exports_per_run: int | None = None) -> DataFrame:
     """The current-resolution table: one row per (case ID, associate), newest export and first line winning."""
-    root = f"{checkpoint_root(spark)}/casemetrics-{__version__}/resolution_history/{storage.dataset_id(data_dir)}"
+    root = f"{state_root(spark)}/resolution_history/{storage.dataset_id(data_dir)}"
     state = merge_exports(spark, read_table(spark, data_dir, "resolution_rows"), root, merge_resolutions,
                           exports_per_run)
     return resolution_view(state)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,3 +44,23 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
     if not _configured(spark):
         spark.sparkContext.setCheckpointDir(fallback)
     return checkpoint_root(spark)
+
+
+@functools.lru_cache(maxsize=1)
+def code_id() -> str:
+    """Short hash of this package's source: stored results are tied to the code that made them."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:10]
+
+
+def state_root(spark: SparkSession) -> str:
+    """Folder for this package's stored tables, histories and stream checkpoints."""
+    from casemetrics import __version__
+
+    return f"{checkpoint_root(spark)}/casemetrics-{__version__}-{code_id()}"

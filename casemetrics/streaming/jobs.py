@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemetrics import __version__
 from casemetrics.functions.temporal import parse_export_ts
 from casemetrics.functions.text import na_to_null
 from casemetrics.operators.merge import StoredVersions
@@ -25,7 +24,7 @@ from casemetrics.operators.tagging import label_comments
 from casemetrics.plans import sqlparts as q
 from casemetrics.plans.merges import CASE_HISTORY_MERGE_SQL, case_view, merge_cases
 from casemetrics.plans.weekly import is_invalid_loose
-from casemetrics.session import checkpoint_root
+from casemetrics.session import state_root
 from casemetrics.sources import storage
 
 LINE_KEY = ("source_file", "line_no")
@@ -34,7 +33,7 @@ LATE_ALLOWANCE_DAYS = 14
 
 
 def job_root(spark: SparkSession, name: str, source: str) -> str:
-    return f"{checkpoint_root(spark)}/casemetrics-{__version__}/{name}/{storage.dataset_id(source)}"
+    return f"{state_root(spark)}/{name}/{storage.dataset_id(source)}"
 
 
 def read_landing(

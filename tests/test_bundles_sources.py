@@ -9,6 +9,7 @@ import pytest
 
 from casemetrics.plans import bundles, comments, rate
 from casemetrics.sources.csv_exports import MissingColumnsError, load_csv_exports
+from casemetrics.sources.files import newest_file
 from casemetrics.sources.workbooks import read_workbook_sheets
 
 from compare import rows_of
@@ -103,3 +104,15 @@ def test_workbook_reader_matches_headers(spark):
     df = read_workbook_sheets(spark, folder, ["case_id", "in_review", "queue"])
     rows = sorted(tuple(r) for r in df.select("sheet", "row_no", "case_id", "in_review", "queue").collect())
     assert rows == [("Resolved Cases", 2, "4001", "3", None), ("Resolved Cases", 4, None, None, None)]
+
+
+def test_newest_file_by_modification_time(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, name in enumerate(["case_data_b.csv", "case_data_a.csv", "notes.txt"]):
+        path = os.path.join(folder, name)
+        with open(path, "w") as fh:
+            fh.write("Case ID\n1\n")
+        os.utime(path, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    assert newest_file(spark, folder, "case_data_*.csv").endswith("case_data_a.csv")
+    with pytest.raises(FileNotFoundError):
+        newest_file(spark, folder, "resolution_data_*.csv")
