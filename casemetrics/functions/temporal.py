@@ -10,6 +10,9 @@ whole-stage code generation and never depends on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,3 +79,18 @@ def iso_week_year(ts: Column) -> Column:
 def days_between(end: Column, start: Column) -> Column:
     """Elapsed time from start to end in fractional days (seconds / 86,400)."""
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(86_400_000_000.0)
+
+
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A timestamp-without-zone literal with exactly this wall-clock time.
+
+    ``F.lit`` of a naive ``datetime`` builds a zone-aware timestamp through
+    the Python process's zone, which shifts against ``timestamp_ntz``
+    columns whenever the session zone differs; text cast to
+    ``timestamp_ntz`` is exact and still folds to a literal for pushdown.
+    """
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def ntz_literals(values: Iterable[dt.datetime]) -> list[Column]:
+    return [ntz_literal(v) for v in values]

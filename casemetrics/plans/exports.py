@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemetrics.config import RESOLVER_TEAM
 from casemetrics.functions.numeric import round_half_even
-from casemetrics.functions.temporal import days_between, iso_week, iso_week_year, parse_export_ts
+from casemetrics.functions.temporal import days_between, iso_week, iso_week_year, ntz_literal, parse_export_ts
 from casemetrics.functions.text import clean_text, is_blank, is_blank_comment, na_to_null, norm_lower, ustrip
 from casemetrics.operators.dedup import distinct_lines, keep_first
 from casemetrics.plans import sqlparts as q
@@ -78,7 +78,7 @@ def export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per case export: keys, new keys, keys carried from the previous export, changed ones."""
     cases = read_table(spark, data_dir, "case_rows")
     exports = export_times(cases)
-    ordinal = F.create_map(*[x for i, e in enumerate(exports) for x in (F.lit(e), F.lit(i))])
+    ordinal = F.create_map(*[x for i, e in enumerate(exports) for x in (ntz_literal(e), F.lit(i))])
     keyed = cases.withColumn("_key", clean_text("case_id")).where(F.col("_key").isNotNull())
     rows = keep_first(
         keyed.select("_key", "exported_at", "source_file", "line_no", *[na_to_null(c).alias(c) for c in TRACKED]),

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemetrics.functions.temporal import ntz_literals
 from casemetrics.functions.text import clean_text, na_to_null
 from casemetrics.operators.merge import StoredVersions, merge_state
 from casemetrics.plans import sqlparts as q
@@ -83,7 +84,7 @@ def merge_exports(
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
         state = store.read()
-        new = merge(state, table.where(F.col("exported_at").isin(chunk)))
+        new = merge(state, table.where(F.col("exported_at").isin(*ntz_literals(chunk))))
         merged |= {_key(e) for e in chunk}
         store.commit(new, {"exports": sorted(merged)})
     state = store.read()

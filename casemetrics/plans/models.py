@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemetrics.config import COMMENT_LABELS
+from casemetrics.functions.temporal import ntz_literal
 from casemetrics.functions.text import clean_text, collapse_hashes, norm_lower, ustrip
 from casemetrics.operators.dedup import distinct_lines
 from casemetrics.operators.tagging import label_comments
@@ -94,7 +95,7 @@ def invalid_case_model(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = read_table(spark, data_dir, "case_rows")
     newest = latest_export_time(cases)
     data = invalid_case_features(cases)
-    train = data.where(F.col("exported_at") < F.lit(newest))
+    train = data.where(F.col("exported_at") < ntz_literal(newest))
     features = invalid_case_features_pipeline().fit(train)
     vectors = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -102,7 +103,7 @@ def invalid_case_model(spark: SparkSession, data_dir: str) -> DataFrame:
         model = classifier.fit(vectors)
     finally:
         vectors.unpersist()
-    scored = model.transform(features.transform(data.where(F.col("exported_at") == F.lit(newest))))
+    scored = model.transform(features.transform(data.where(F.col("exported_at") == ntz_literal(newest))))
     return scored.select(
         "source_file", "line_no", "exported_at", "label",
         vector_to_array("probability")[1].alias("invalid_probability"),

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemetrics.functions.temporal import ntz_literal
 from casemetrics.functions.text import na_to_null
 
 EXPORT_TABLES = ("case_rows", "resolution_rows", "queue_rows")
@@ -35,7 +36,7 @@ def select_export(df: DataFrame, exported_at: dt.datetime | None) -> DataFrame:
     row groups of other exports are skipped by their statistics."""
     if exported_at is None:
         return df.where(F.lit(False))
-    return df.where(F.col("exported_at") == F.lit(exported_at))
+    return df.where(F.col("exported_at") == ntz_literal(exported_at))
 
 
 def latest_export(df: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from casemetrics.functions.temporal import ntz_literal, ntz_literals
+
 from casemetrics.plans import comments, history, merges
 from casemetrics.plans.history import ExportHistory
 from casemetrics.sources.tables import export_times, read_table, select_export
@@ -52,7 +54,7 @@ def test_tag_history_latest_slice_equals_tag_counts(spark, sf_small):
     _fresh_checkpoint(spark)
     hist = history.tag_count_history(spark, sf_small)
     newest = max(export_times(read_table(spark, sf_small, "case_rows")))
-    latest = hist.where(F.col("exported_at") == F.lit(newest)).drop("exported_at")
+    latest = hist.where(F.col("exported_at") == ntz_literal(newest)).drop("exported_at")
     assert _rows(latest) == _rows(comments.tag_counts(spark, sf_small))
 
 
@@ -63,7 +65,7 @@ def test_contribution_history_latest_slice_equals_report(spark, sf_small):
     res = read_table(spark, sf_small, "resolution_rows")
     newest = max(export_times(cases))
     if newest == max(export_times(res)):
-        latest = hist.where(F.col("exported_at") == F.lit(newest)).drop("exported_at")
+        latest = hist.where(F.col("exported_at") == ntz_literal(newest)).drop("exported_at")
         assert _rows(latest) == _rows(comments.comment_report(spark, sf_small))
     assert hist.count() == 40 * len(export_times(cases))
 
@@ -75,7 +77,7 @@ def test_merges_in_any_grouping_and_reapplied(spark, sf_small):
     # newest first, in uneven groups, then one export applied again
     state = None
     for group in (exports[8:], exports[:3], exports[3:8], exports[5:6]):
-        state = merges.merge_cases(state, cases.where(F.col("exported_at").isin(group)))
+        state = merges.merge_cases(state, cases.where(F.col("exported_at").isin(*ntz_literals(group))))
         state = spark.createDataFrame(state.collect(), state.schema)
     assert _rows(merges.case_view(state)) == _rows(merges.case_view(once))
 

@@ -7,6 +7,8 @@ from difflib import SequenceMatcher
 import pytest
 from pyspark.sql import functions as F
 
+from casemetrics.functions.temporal import ntz_literal, ntz_literals
+
 from casemetrics.config import CATEGORY_GROUPS, COMMENT_LABELS, COMMENT_TAGS
 from casemetrics.plans import comments, models, queue
 from casemetrics.plans.rate import ENRICH_EXACT_SQL
@@ -145,7 +147,7 @@ def test_comment_model_held_out_accuracy(spark, sf_small):
 def test_invalid_model_scores_newest_export(spark, sf_small):
     scored = models.invalid_case_model(spark, sf_small).cache()
     newest = read_table(spark, sf_small, "case_rows").agg(F.max("exported_at")).first()[0]
-    lines = read_table(spark, sf_small, "case_rows").where(F.col("exported_at") == F.lit(newest)) \
+    lines = read_table(spark, sf_small, "case_rows").where(F.col("exported_at") == ntz_literal(newest)) \
         .dropDuplicates(["source_file", "line_no"]).count()
     assert scored.count() == lines
     stats = scored.agg(F.min("invalid_probability"), F.max("invalid_probability"),
