@@ -33,3 +33,30 @@ def test_only_the_fuzzy_scorer_runs_python(spark, sf_small):
     plan = _plan(rate.rate_report(spark, sf_small))
     assert "ArrowEvalPython" not in plan
     assert "ArrowEvalPython" in _plan(comments.tag_counts(spark, sf_small))
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, sf_small):
+    # keep-first and the rate counts aggregate partially in every task, so a key
+    # holding a large share of rows reaches the exchange as one row per task
+    keep = _plan(rate.keep_first_resolution(spark, sf_small))
+    assert "partial_min_by" in keep
+    rates = _plan(rate.rate_report(spark, sf_small))
+    assert "partial_sum" in rates and "partial_min_by" in rates
+
+
+def test_skewed_keys_give_exact_results(spark):
+    # made up for the test: one associate holds a third of the lines, many with no case ID
+    rows = []
+    for i in range(3000):
+        hot = i % 3 == 0
+        rows.append((None if hot and i % 2 else str(i // 4), "svc_bulkclose" if hot else f"a{i % 50}",
+                     "m1", f"Cat {i % 7}", "f", i))
+    res = spark.createDataFrame(rows, "case_id string, associate string, supervisor string, category string, "
+                                      "source_file string, line_no long").repartition(16)
+    from casemetrics.operators.dedup import keep_first
+
+    got = {(r[0], r[1]): r[2] for r in keep_first(res, ["case_id", "associate"], values=["category"]).collect()}
+    want = {}
+    for cid, assoc, _, cat, _, ln in sorted(rows, key=lambda r: r[5]):
+        want.setdefault((cid, assoc), cat)
+    assert got == want
