@@ -116,3 +116,22 @@ def test_newest_file_by_modification_time(spark):
     assert newest_file(spark, folder, "case_data_*.csv").endswith("case_data_a.csv")
     with pytest.raises(FileNotFoundError):
         newest_file(spark, folder, "resolution_data_*.csv")
+
+
+def test_validation_writers_split_clean_and_quarantine(spark, sf_small):
+    from casemetrics.plans.exports import case_validation, write_case_validation
+    from casemetrics.plans.queue import queue_validation, write_queue_validation
+    from casemetrics.sources.tables import read_table
+
+    for table, check, write in (("case_rows", case_validation, write_case_validation),
+                                ("queue_rows", queue_validation, write_queue_validation)):
+        out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        df = read_table(spark, sf_small, table)
+        counts = write(df, f"{out}/clean", f"{out}/quarantine")
+        clean = spark.read.parquet(f"{out}/clean")
+        quarantine = spark.read.parquet(f"{out}/quarantine")
+        lines = df.dropDuplicates(["source_file", "line_no"]).count()
+        assert clean.count() + quarantine.count() == lines
+        assert sum(r["lines"] for r in counts) == lines
+        assert quarantine.where("reason IS NULL").count() == 0
+        assert check(df).where("reason IS NULL").count() == clean.count()

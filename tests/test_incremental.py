@@ -109,11 +109,13 @@ def test_streams_survive_restarts(spark, sf_small):
     streams.land_deduplicated_lines(spark, landing, schema)
     streams.upsert_current_cases(spark, landing, schema)
     streams.stream_label_totals(spark, landing, schema)
+    streams.stream_late_windows(spark, landing, schema)
     _land(spark, cases, exports[5:], landing)
     table = streams.land_deduplicated_lines(spark, landing, schema)
     current = streams.upsert_current_cases(spark, landing, schema)
     totals = streams.stream_label_totals(spark, landing, schema)
     again = streams.stream_label_totals(spark, landing, schema)
+    windows = streams.stream_late_windows(spark, landing, schema)
 
     lines = cases.dropDuplicates(["source_file", "line_no"])
     assert _rows(spark.read.parquet(table).select(*schema.names)) == _rows(lines)
@@ -121,3 +123,4 @@ def test_streams_survive_restarts(spark, sf_small):
     want = comments.label_comments(lines).groupBy("cleaned_comments").agg(F.count(F.lit(1)).alias("lines"))
     assert _rows(totals) == _rows(want)
     assert _rows(again) == _rows(want)
+    assert _rows(windows) == _rows(streams.late_window_totals(lines))
