@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import Column
@@ -39,17 +38,6 @@ def candidate_length_bounds(tags: Sequence[str], threshold: float) -> tuple[int,
     return max(1, min(lows)), max(highs)
 
 
-def best_tag(text: str, tags: Sequence[str]) -> tuple[str | None, float]:
-    """(tag, score) of the most similar tag to an already lower-cased text;
-    the earlier tag wins ties."""
-    best, best_score = None, 0.0
-    for tag in tags:
-        score = SequenceMatcher(None, text, tag.lower()).ratio()
-        if score > best_score:
-            best, best_score = tag, score
-    return best, best_score
-
-
 def best_tag_scores(texts: Column, tags: Sequence[str]) -> Column:
     """Struct (best_tag, best_score) per text; null texts give nulls.
 

@@ -29,7 +29,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemetrics.config import COMMENT_LABELS
 from casemetrics.functions.temporal import ntz_literal
 from casemetrics.functions.text import clean_text, collapse_hashes, norm_lower, ustrip
 from casemetrics.operators.dedup import distinct_lines
@@ -148,5 +147,3 @@ def comment_tag_model(spark: SparkSession, data_dir: str, holdout_percent: int =
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
 
-
-KNOWN_LABELS = COMMENT_LABELS
