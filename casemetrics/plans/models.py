@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -30,10 +32,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemetrics.functions.temporal import ntz_literal
-from casemetrics.functions.text import clean_text, collapse_hashes, norm_lower, ustrip
+from casemetrics.functions.text import clean_text, collapse_hashes, na_to_null, norm_lower, ustrip
 from casemetrics.operators.dedup import distinct_lines
 from casemetrics.operators.tagging import label_comments
 from casemetrics.plans.weekly import is_invalid_loose
+from casemetrics.session import state_root
+from casemetrics.sources import storage
 from casemetrics.sources.tables import latest_export_time, read_table
 
 
@@ -60,7 +64,7 @@ def invalid_case_features(cases: DataFrame) -> DataFrame:
         "source_file", "line_no", "exported_at",
         norm_lower(clean_text("requester")).alias("_person"),
         F.coalesce(clean_text("requester_skill"), F.lit("(none)")).alias("skill"),
-        F.coalesce(clean_text("question"), F.lit("")).alias("question"),
+        F.coalesce(na_to_null("question"), F.lit("")).alias("question"),
         is_invalid_loose(clean_text("gap")).cast("double").alias("label"),
     )
     hist = requester_history(lines)
@@ -75,7 +79,7 @@ def invalid_case_features(cases: DataFrame) -> DataFrame:
 def invalid_case_features_pipeline() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="question", outputCol="_tokens", pattern="\\W+", toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 15),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 13),
         IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2),
         StringIndexer(inputCol="skill", outputCol="_skill_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="_skill_ix", outputCol="_skill_vec", handleInvalid="keep"),
@@ -87,27 +91,34 @@ def invalid_case_features_pipeline() -> Pipeline:
 def invalid_case_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the newest export's requests from a model trained on the earlier exports.
 
-    The feature stages are fitted first and the training vectors cached, so
-    each question is tokenized once; the classifier then iterates over the
-    cached vectors.
+    The feature rows are built once and kept for the fitting passes; the
+    feature stages are fitted first and the training vectors cached, so each
+    question is tokenized once.  The scores are written as a table below the
+    session's checkpoint folder and read back, so the result no longer
+    depends on the cached inputs.
     """
     cases = read_table(spark, data_dir, "case_rows")
     newest = latest_export_time(cases)
-    data = invalid_case_features(cases)
-    train = data.where(F.col("exported_at") < ntz_literal(newest))
-    features = invalid_case_features_pipeline().fit(train)
-    vectors = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    data = invalid_case_features(cases).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = None
     try:
+        train = data.where(F.col("exported_at") < ntz_literal(newest))
+        features = invalid_case_features_pipeline().fit(train)
+        vectors = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
         model = classifier.fit(vectors)
+        scored = model.transform(features.transform(data.where(F.col("exported_at") == ntz_literal(newest))))
+        out = f"{state_root(spark)}/invalid_case_scores/{storage.dataset_id(data_dir)}/{uuid.uuid4().hex}"
+        scored.select(
+            "source_file", "line_no", "exported_at", "label",
+            vector_to_array("probability")[1].alias("invalid_probability"),
+            "prediction",
+        ).write.parquet(out)
     finally:
-        vectors.unpersist()
-    scored = model.transform(features.transform(data.where(F.col("exported_at") == ntz_literal(newest))))
-    return scored.select(
-        "source_file", "line_no", "exported_at", "label",
-        vector_to_array("probability")[1].alias("invalid_probability"),
-        "prediction",
-    )
+        if vectors is not None:
+            vectors.unpersist()
+        data.unpersist()
+    return spark.read.parquet(out)
 
 
 def comment_text(c) -> F.Column:
