@@ -25,7 +25,13 @@ def _latest_rows(spark, data_dir, cols):
     return [r.asDict() for r in latest_export(read_table(spark, data_dir, "case_rows")).select(*cols).collect()]
 
 
-def test_fuzzy_scores_brute_force(spark, sf_small):
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_fuzzy_scores_brute_force(spark, folder):
+    sf_small = folder
     got = {r["text"]: (r["best_tag"], r["best_score"], r["matched"]) for r in comments.fuzzy_tag_scores(spark, sf_small).collect()}
     raw = [r[0] for r in read_table(spark, sf_small, "case_rows").select("advisor_comments").collect() if r[0] is not None]
     want = {}
@@ -49,7 +55,8 @@ def test_fuzzy_scores_brute_force(spark, sf_small):
     ("requester_supervisor", comments.manager_tag_pivot, True),
     ("skip_manager", comments.skip_level_tag_pivot, True),
 ])
-def test_pivots_brute_force(spark, sf_small, index, query, total):
+def test_pivots_brute_force(spark, folder, index, query, total):
+    sf_small = folder
     rows = _latest_rows(spark, sf_small, ["case_id", "advisor_comments", index])
     cells = defaultdict(Counter)
     for r in rows:
@@ -71,7 +78,8 @@ def test_pivots_brute_force(spark, sf_small, index, query, total):
         assert len(got) == len(cells)
 
 
-def test_manager_tag_rates_brute_force(spark, sf_small):
+def test_manager_tag_rates_brute_force(spark, folder):
+    sf_small = folder
     rows = _latest_rows(spark, sf_small, ["advisor_comments", "requester_supervisor"])
     agg = defaultdict(lambda: [0, 0, 0])
     for r in rows:
@@ -91,7 +99,8 @@ def test_manager_tag_rates_brute_force(spark, sf_small):
         assert abs(got[m]["tagged_share"] - share) < 1e-9
 
 
-def test_comment_report_brute_force(spark, sf_small):
+def test_comment_report_brute_force(spark, folder):
+    sf_small = folder
     con = duck(sf_small)
 
     cat = {(r[0], r[1]): r[6] for r in con.execute(ENRICH_EXACT_SQL).fetchall()}
@@ -117,7 +126,8 @@ def test_comment_report_brute_force(spark, sf_small):
     assert got == want
 
 
-def test_approx_percentiles_rank_error(spark, sf_small):
+def test_approx_percentiles_rank_error(spark, folder):
+    sf_small = folder
     got = {(r["view"], r["metric"]): r for r in queue.approx_queue_percentiles(spark, sf_small).collect()}
     assert len(got) == 27
     exact = duck(sf_small).execute(f"SELECT * FROM ({queue._views_sql('queue_rows')})").fetchdf()
