@@ -59,8 +59,17 @@ def code_id() -> str:
     return digest.hexdigest()[:10]
 
 
+STATE_DIR_KEY = "casemetrics.stateDir"
+
+
 def state_root(spark: SparkSession) -> str:
-    """Folder for this package's stored tables, histories and stream checkpoints."""
+    """Folder for this package's stored tables, histories and stream checkpoints.
+
+    It lies below the session option ``casemetrics.stateDir`` when set (it can
+    be changed at runtime, e.g. to keep separate runs apart), else below the
+    shared checkpoint folder.
+    """
     from casemetrics import __version__
 
-    return f"{checkpoint_root(spark)}/casemetrics-{__version__}-{code_id()}"
+    base = spark.conf.get(STATE_DIR_KEY, None) or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/casemetrics-{__version__}-{code_id()}"

@@ -20,8 +20,9 @@ def _rows(df):
 
 
 def _fresh_checkpoint(spark):
+    """A new folder for stored results, so each test computes from scratch."""
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.sparkContext.setCheckpointDir(path)
+    spark.conf.set("casemetrics.stateDir", path)
     return path
 
 
@@ -40,7 +41,7 @@ def test_history_ignores_a_batch_without_manifest(spark, sf_small):
     cases = read_table(spark, sf_small, "case_rows")
     exports = export_times(cases)
     # a run stopped after Spark wrote its batch but before it was recorded
-    store_root = f"{spark.sparkContext.getCheckpointDir()}/stopped"
+    store_root = f"{root}/stopped"
     store = ExportHistory(spark, store_root)
     part = comments.label_counts(comments.labelled(select_export(cases, exports[0])), ("exported_at",))
     part.withColumn("export_key", F.lit("x")).write.partitionBy("export_key").parquet(f"{store_root}/batch-stopped")
@@ -124,3 +125,16 @@ def test_streams_survive_restarts(spark, sf_small):
     assert _rows(totals) == _rows(want)
     assert _rows(again) == _rows(want)
     assert _rows(windows) == _rows(streams.late_window_totals(lines))
+
+
+def test_compaction_keeps_every_export_once(spark, sf_small):
+    _fresh_checkpoint(spark)
+    stepwise = _rows(history.tag_count_history(spark, sf_small, exports_per_run=3))
+    from casemetrics.session import state_root
+    from casemetrics.sources import storage
+
+    store = ExportHistory(spark, f"{state_root(spark)}/tag_count_history/{storage.dataset_id(sf_small)}")
+    before = len(store._entries())
+    store.compact()
+    assert before > 1 and len(store._entries()) == 1
+    assert _rows(history.tag_count_history(spark, sf_small)) == stepwise

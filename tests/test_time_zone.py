@@ -29,7 +29,6 @@ def test_same_result_in_any_session_time_zone(spark, sf_small, query):
 def test_late_windows_in_a_dst_zone(spark, sf_small):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         utc = rows_of(streams.late_window_totals(spark.read.parquet(f"{sf_small}/case_rows.parquet")
                                                  .dropDuplicates(["source_file", "line_no"])).toPandas())
@@ -51,7 +50,7 @@ def test_stored_jobs_in_any_session_time_zone(spark, sf_small, query):
     try:
         for zone in ("UTC", "Asia/Kolkata"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+            spark.conf.set("casemetrics.stateDir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
             results.append(rows_of(query(spark, sf_small).toPandas()))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
