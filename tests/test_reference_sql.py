@@ -44,6 +44,7 @@ PAIRS = [
     (history.queue_stats_history, history.QUEUE_STATS_HISTORY_SQL),
     (history.weekly_scorecard_history, history.WEEKLY_SCORECARD_HISTORY_SQL),
     (history.category_rate_changes, history.CATEGORY_RATE_CHANGES_SQL),
+    (history.associate_scorecard_changes, history.ASSOCIATE_SCORECARD_CHANGES_SQL),
     (merges.case_history_merge, merges.CASE_HISTORY_MERGE_SQL),
     (merges.resolution_history_merge, merges.RESOLUTION_HISTORY_MERGE_SQL),
     (exports.latest_snapshot, exports.LATEST_SNAPSHOT_SQL),
