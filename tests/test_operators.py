@@ -157,3 +157,22 @@ def test_heavy_hitters_with_few_counters_and_a_hot_key(spark):
     assert set(got) == set(exact)
     for key, c in exact.items():
         assert c - n / (k + 1) <= got[key] <= c
+
+
+def test_bracketed_exact_percentiles_match_numpy(spark):
+    import numpy as np
+
+    from casemetrics.operators.queue import exact_percentiles
+
+    rng = np.random.default_rng(7)
+    # made up for the test: one group with a hot value (a third of rows), one spread out, one tiny
+    hot = np.concatenate([np.full(3000, 5.0), np.round(rng.exponential(20, 6000), 2)])
+    spread = np.round(rng.normal(0, 50, 8000), 2)
+    tiny = np.array([1.0, 2.0, 2.0, 9.5])
+    rows = [("hot", float(v)) for v in hot] + [("spread", float(v)) for v in spread] + [("tiny", float(v)) for v in tiny]
+    df = spark.createDataFrame(rows, "g string, value double").repartition(8)
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "value", (0.5, 0.9, 0.99), accuracy=100).collect()}
+    for name, data in (("hot", hot), ("spread", spread), ("tiny", tiny)):
+        assert got[name]["_n"] == len(data)
+        for i, p in enumerate((0.5, 0.9, 0.99)):
+            assert abs(got[name][f"_p{i}"] - np.percentile(data, p * 100)) < 1e-9, (name, p)
