@@ -45,19 +45,30 @@ def word_encoder(definition: str):
         quick.normalizer = normalizers.Lowercase()
     known: dict[str, bytes] = {"": b""}
 
+    def learn(new: set[str]) -> None:
+        composed = {w for w in new if composed_only and unicodedata.is_normalized("NFC", w)}
+        for tokenizer, words in ((quick, list(composed)), (full, list(new - composed))):
+            for at in range(0, len(words), 10_000):
+                part = words[at : at + 10_000]
+                for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                    known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > KNOWN_WORDS:
             known.clear()
             known[""] = b""
         split = [x.replace("\n", " ").split(" ") for x in texts]
-        new = list(set().union(*split) - known.keys())
-        plain = [composed_only and unicodedata.is_normalized("NFC", w) for w in new]
-        for tokenizer, kind in ((quick, True), (full, False)):
-            words = [w for w, p in zip(new, plain) if p == kind]
-            for at in range(0, len(words), 10_000):
-                part = words[at : at + 10_000]
-                for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        new = set().union(*split) - known.keys()
+        if composed_only:
+            # Most new words are known ones in another case or before a full stop or comma.
+            # Two letters change with their neighbours when lower-cased and are left to the tokenizer.
+            ends = {w: w[-1:] if w[-1] in ".," and w[-2:-1].isalpha() else "" for w in new if "\u03a3" not in w and "\u0130" not in w}
+            stems = {w: (w[:-1] if end else w).lower() for w, end in ends.items()}
+            learn((new - ends.keys()) | ({*stems.values(), ".", ","} - known.keys()))
+            for word, end in ends.items():
+                known[word] = known[stems[word]] + known[end]
+        else:
+            learn(new)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
