@@ -11,6 +11,8 @@ word triples, which make fingerprints of similar texts point the same way.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,35 +22,29 @@ from pyspark.sql.types import DoubleType
 
 EXACT_WORDS = 16  # 64 bits each, sums modulo 2**64
 COUNTS = 256  # 16 bits each, sums modulo 2**16
-SHINGLE_WORDS = 3
+FILL = [b"", b"", b""]
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)  # odd, well spread bits
 
 
-def paragraph_vectors(paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The summed vectors of some paragraphs: exact part and counts."""
+def fingerprint(text: str) -> bytes:
+    """Fingerprint of a text; its lines are the paragraphs."""
     import hashlib
 
     import xxhash
 
-    exact, hashes = np.zeros(EXACT_WORDS, dtype=np.uint64), []
-    counts = np.zeros(COUNTS, dtype=np.int64)
-    digest = xxhash.xxh64_intdigest
-    for paragraph in paragraphs:
-        data = paragraph.encode()
-        exact += np.frombuffer(hashlib.shake_128(data).digest(8 * EXACT_WORDS), dtype="<u8")
-        words = data.split()
-        hashes += map(digest, map(b" ".join, zip(*(words[i:] for i in range(min(SHINGLE_WORDS, len(words)))))))
-        if len(hashes) > 65_536 or paragraph is paragraphs[-1]:
-            found = np.array(hashes, dtype=np.uint64)
-            signs = (found >> np.uint64(63)).astype(np.int64) * 2 - 1
-            counts += np.bincount((found % COUNTS).astype(np.int64), weights=signs, minlength=COUNTS).astype(np.int64)
-            hashes = []
-    return exact, counts.astype(np.uint16)
-
-
-def fingerprint(text: str) -> bytes:
-    """Fingerprint of a text; its lines are the paragraphs."""
-    exact, counts = paragraph_vectors(text.split("\n"))
-    return exact.astype("<u8").tobytes() + counts.astype("<u2").tobytes()
+    paragraphs = text.encode().split(b"\n")
+    wide = b"".join(hashlib.shake_128(p).digest(8 * EXACT_WORDS) for p in paragraphs)
+    exact = np.frombuffer(wide, "<u8").reshape(-1, EXACT_WORDS).sum(axis=0, dtype=np.uint64)
+    # Paragraphs of one or two words are filled up to make a triple.
+    words = [w + FILL[len(w) :] if 0 < len(w) < 3 else w for w in map(bytes.split, paragraphs)]
+    paragraph = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    hashed = np.frombuffer(b"".join(map(xxhash.xxh64_digest, chain.from_iterable(words))), "<u8")
+    triples = (hashed[:-2] * MIX[0] + hashed[1:-1] * MIX[1] + hashed[2:] * MIX[2])[paragraph[:-2] == paragraph[2:]]
+    triples = (triples ^ triples >> np.uint64(32)) * MIX[0]
+    signs = (triples >> np.uint64(63)).astype(np.float64) * 2 - 1
+    places = (triples >> np.uint64(40)).astype(np.int64) % COUNTS
+    counts = np.bincount(places, weights=signs, minlength=COUNTS).astype(np.int64).astype("<u2")
+    return exact.astype("<u8").tobytes() + counts.tobytes()
 
 
 def combine(fingerprint: bytes, other: bytes, sign: int = 1) -> bytes:

@@ -8,7 +8,8 @@ close together.  All of it is one column expression per text, without a shuffle.
 
 from __future__ import annotations
 
-import re
+import functools
+import operator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,19 +99,19 @@ def scan_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
         known[band].append(key)
     longest = max(len(text.split()) for texts in notices.values() for text in texts)
 
-    def hit(items: Column, start: Column) -> Column:
-        found = F.lit(False)
-        for band, key in enumerate(bands(window_at(items, start))):
-            found = found | key.isin(known[band])
-        return found
+    def hits(items: Column) -> Column:
+        """For each window, whether a band of it is known."""
+        following = [F.slice(items, F.lit(k + 1), F.size(items)) for k in range(1, WINDOW)]
+        return F.zip_with(items, *following, lambda first, second: functools.reduce(operator.or_, (
+            key.isin(known[band]) for band, key in enumerate(bands([first, F.coalesce(second, first)])))))
 
     def near(items: Column, start: Column) -> Column:
         first = F.greatest(start - longest, F.lit(1))
         return F.struct(start.alias("at"), first.alias("first"), F.slice(items, first, 2 * longest + WINDOW).alias("near"),
                         F.array(*(F.struct(F.lit(b).alias("band"), k.alias("key")) for b, k in enumerate(bands(window_at(items, start))))).alias("bands"))
 
-    places = let(shingles(F.coalesce("text", F.lit(""))), lambda items: F.transform(
-        F.filter(windows(items), lambda s: hit(items, s)), lambda s: near(items, s)))
+    places = let(shingles(F.coalesce("text", F.lit(""))), lambda items: let(hits(items), lambda hit: F.transform(
+        F.filter(windows(items), lambda s: F.element_at(hit, s)), lambda s: near(items, s))))
     found = docs.select("doc_id", F.inline(places)).select("doc_id", "at", "first", "near", F.inline("bands"))
     retrieved = found.join(F.broadcast(keys), ["band", "key"])  # as many rows as the notices have shingles and bands
     # A notice that overlaps the window lies within its own length of it.

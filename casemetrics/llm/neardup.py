@@ -10,6 +10,8 @@ component's smallest member leave a group; a star contraction joins them globall
 
 from __future__ import annotations
 
+from itertools import islice, repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +39,12 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     if not words:
         return 0
     rows = zip(*(words[i:] for i in range(min(shingle_words, len(words)))))
-    ones, total, digest = np.zeros(64, dtype=np.int64), 0, xxhash.xxh64_intdigest
-    while hashes := [digest(b" ".join(row), SEED) for _, row in zip(range(65_536), rows)]:
-        bits = np.unpackbits(np.array(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    ones, total, digests = np.zeros(64, dtype=np.int64), 0, map(xxhash.xxh64_digest, map(b" ".join, rows), repeat(SEED))
+    while part := b"".join(islice(digests, 65_536)):
+        bits = np.unpackbits(np.frombuffer(part, np.uint8).reshape(-1, 8), axis=1)
         ones += bits.sum(axis=0, dtype=np.int64)
-        total += len(hashes)
-    return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
+        total += len(bits)
+    return int(np.packbits(2 * ones > total).view(">u8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -24,15 +24,15 @@ from casemetrics.llm.common import number_rows, read, stored
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def word_encoder(definition: str):
+def word_encoder(definition: str, known: dict[str, bytes]):
     """A function from a list of texts to their token ids as little-endian 32-bit bytes.
 
     For tokenizers that drop white space: no token reaches across it, so each
-    distinct word is encoded once and its ids are reused.
+    distinct word is encoded once and its ids are kept in ``known``.
     """
     from tokenizers import Tokenizer, normalizers
 
@@ -43,7 +43,6 @@ def word_encoder(definition: str):
     if composed_only:
         # On composed text without white space, only the last step changes anything.
         quick.normalizer = normalizers.Lowercase()
-    known: dict[str, bytes] = {"": b""}
 
     def learn(new: set[str]) -> None:
         composed = {w for w in new if composed_only and unicodedata.is_normalized("NFC", w)}
@@ -56,7 +55,7 @@ def word_encoder(definition: str):
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > KNOWN_WORDS:
             known.clear()
-            known[""] = b""
+        known[""] = b""
         split = [x.replace("\n", " ").split(" ") for x in texts]
         new = set().union(*split) - known.keys()
         if composed_only:
@@ -84,6 +83,8 @@ def token_pieces(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    # A worker process keeps its copy of a broadcast value, so its tasks share the words they have met.
+    known = docs.sparkSession.sparkContext.broadcast({})
     end = np.array([end_id], dtype="<u4").tobytes()
     step = 4 * sequence_tokens
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
@@ -91,7 +92,7 @@ def token_pieces(
 
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = word_encoder(definition)
+        encode = word_encoder(definition, known.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
