@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemetrics.functions.text import clean_text
-from casemetrics.operators.sketches import heavy_hitters
 from casemetrics.plans import sqlparts as q
 from casemetrics.sources.tables import read_table
 
@@ -31,9 +30,15 @@ def approx_distinct_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People raising at least 1% of all requests, from mergeable frequent-value summaries."""
+    """People raising at least 1% of all requests, from one pass with a frequent-items sketch.
+
+    Estimates are off by far less than a thousandth of all rows, so a limit slightly
+    below the share misses nobody.
+    """
     people = normalized_requesters(spark, data_dir).where(F.col("requester").isNotNull())
-    return heavy_hitters(people, "requester", HEAVY_SHARE)
+    found = people.agg(F.call_function("approx_top_k", F.col("requester"), F.lit(2 * int(1 / HEAVY_SHARE)), F.lit(20_000)).alias("top"), F.count("*").alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= 0.95 * HEAVY_SHARE * F.col("total")).select(
+        F.col("item").alias("requester"), F.col("count").alias("est_lines"))
 
 
 # ---------------------------------------------------------------- reference SQL (exact values)

@@ -28,6 +28,7 @@ from casemetrics.config import COMMENT_LABELS, QUEUE_METRICS, default_queue_view
 from casemetrics.operators.pivots import count_pivot
 from casemetrics.operators.queue import age_histogram, view_lag, view_rows, view_stats
 from casemetrics.plans import comments, rate, weekly
+from casemetrics.session import state_root
 from casemetrics.sources import storage
 from casemetrics.sources.tables import latest_export, latest_export_time, read_table
 
@@ -35,7 +36,9 @@ from casemetrics.sources.tables import latest_export, latest_export_time, read_t
 def write_bundle(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                  shared: list[DataFrame] = ()) -> dict:
     """Write every table under a new run folder, then make that run current."""
-    run = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    runs = [n for n in storage.list_names(spark, f"{out_dir.rstrip('/')}/_current") if n.endswith(".json")]
+    version = f"run-{int(max(runs)[4:-5]) + 1 if runs else 1:010d}"
+    run = f"{version}-{uuid.uuid4().hex[:8]}"
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -45,7 +48,7 @@ def write_bundle(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
         for df in shared:
             df.unpersist()
     entry = {"run": run, "tables": sorted(tables)}
-    storage.write_json(spark, f"{out_dir.rstrip('/')}/_current/{run}.json", entry)
+    storage.write_json(spark, f"{out_dir.rstrip('/')}/_current/{version}.json", entry)
     return entry
 
 
@@ -156,7 +159,32 @@ def write_comment_report(spark: SparkSession, data_dir: str, out_dir: str) -> di
     return write_bundle(spark, tables, out_dir, shared)
 
 
+def _published(spark: SparkSession, data_dir: str, name: str, write, table: str) -> DataFrame:
+    """Write a report below the state folder, replacing the one before, and return its main table."""
+    out = f"{state_root(spark)}/reports/{name}/{storage.dataset_id(data_dir)}"
+    write(spark, data_dir, out)
+    return read_bundle(spark, out)[table]
+
+
+def published_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _published(spark, data_dir, "rate", write_rate_report, "category_rates")
+
+
+def published_weekly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    constants = ("skip_manager", "category", "current_skill", "role", "tenure")
+    return _published(spark, data_dir, "weekly", write_weekly_scorecard, "scorecard").drop(*constants)
+
+
+def published_queue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _published(spark, data_dir, "queue", write_queue_report, "view_stats")
+
+
+def published_comment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _published(spark, data_dir, "comments", write_comment_report, "by_category")
+
+
 __all__ = [
+    "published_comment_report", "published_queue_report", "published_rate_report", "published_weekly_scorecard",
     "read_bundle", "write_bundle", "write_comment_report", "write_queue_report", "write_rate_report",
     "write_weekly_scorecard",
 ]

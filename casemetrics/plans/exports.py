@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from casemetrics.functions.text import clean_text, is_blank, is_blank_comment, n
 from casemetrics.operators.dedup import distinct_lines, keep_first
 from casemetrics.plans import sqlparts as q
 from casemetrics.plans.weekly import is_invalid_loose
+from casemetrics.session import state_root
+from casemetrics.sources import storage
 from casemetrics.sources.tables import EXPORT_TABLES, export_times, latest_export, read_table
 
 DATE_COLUMN = {"case_rows": "case_date", "resolution_rows": "resolved_at", "queue_rows": "create_date"}
@@ -170,8 +174,12 @@ def case_validation(df: DataFrame) -> DataFrame:
 
 
 def case_export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and type every case export line."""
-    return case_validation(read_table(spark, data_dir, "case_rows"))
+    """Validate and type every case export line; each run writes new clean, quarantine and count tables."""
+    lines = read_table(spark, data_dir, "case_rows")
+    out = f"{state_root(spark)}/case_validation/{storage.dataset_id(data_dir)}/{uuid.uuid4().hex}"
+    counts = write_case_validation(lines, f"{out}/clean", f"{out}/quarantine")
+    spark.createDataFrame(counts, "exported_at timestamp_ntz, reason string, lines long").write.parquet(f"{out}/counts")
+    return case_validation(lines)
 
 
 def write_case_validation(df: DataFrame, clean_path: str, quarantine_path: str) -> list:

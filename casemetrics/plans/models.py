@@ -121,6 +121,9 @@ def invalid_case_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+OTHER_LABEL = "Other comments"
+
+
 def comment_text(c) -> F.Column:
     """Comment normalized for learning: trimmed, lower-cased, '#' runs collapsed."""
     return F.lower(collapse_hashes(ustrip(c)))
@@ -137,24 +140,42 @@ def comment_tag_pipeline() -> Pipeline:
     ])
 
 
-def comment_tag_model(spark: SparkSession, data_dir: str, holdout_percent: int = 20) -> DataFrame:
-    """Rule label and learned label of every held-out distinct comment text."""
+def comment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct comment texts with their rule label and number of lines; blanks left out."""
     cases = read_table(spark, data_dir, "case_rows").where(F.col("advisor_comments").isNotNull())
     labelled = label_comments(cases, out="rule_label").select(
         comment_text("advisor_comments").alias("text"), "rule_label",
     ).where((F.col("rule_label") != "Blanks") & (F.length("text") > 0))
-    texts = labelled.groupBy("text", "rule_label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    bucket = F.pmod(F.xxhash64("text"), F.lit(100))
-    train = texts.where(bucket >= holdout_percent).persist(StorageLevel.MEMORY_AND_DISK)
-    test = texts.where(bucket < holdout_percent)
+    return labelled.groupBy("text", "rule_label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def tag_texts(train: DataFrame, texts: DataFrame) -> DataFrame:
+    """Learn tags from ``train`` and add ``predicted_label`` and ``confidence`` to ``texts``."""
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = comment_tag_pipeline().fit(train)
     finally:
         train.unpersist()
-    labels = model.stages[0].labels
-    to_label = F.element_at(F.array(*[F.lit(l) for l in labels]), F.col("prediction").cast("int") + 1)
-    return model.transform(test).select(
+    model.stages[0].setHandleInvalid("keep")
+    to_label = F.element_at(F.array(*map(F.lit, model.stages[0].labels)), F.col("prediction").cast("int") + 1)
+    return model.transform(texts).select(
         "text", "rule_label", to_label.alias("predicted_label"), "weight",
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
 
+
+def comment_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested tag for every distinct comment that the rules leave among the other comments.
+
+    Learned from the comments that the rules could tag; ``confidence`` tells how far to trust it.
+    """
+    texts = comment_texts(spark, data_dir)
+    other = F.col("rule_label") == OTHER_LABEL
+    return tag_texts(texts.where(~other), texts.where(other))
+
+
+def comment_tag_accuracy(spark: SparkSession, data_dir: str, holdout_percent: int = 20) -> DataFrame:
+    """Rule label and learned tag of held-out comments that the rules could tag."""
+    texts = comment_texts(spark, data_dir).where(F.col("rule_label") != OTHER_LABEL)
+    held_out = F.pmod(F.xxhash64("text"), F.lit(100)) < holdout_percent
+    return tag_texts(texts.where(~held_out), texts.where(held_out))

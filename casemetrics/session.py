@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -16,8 +13,8 @@ def _configured(spark: SparkSession) -> str | None:
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    if not value and (own := spark.sparkContext.getCheckpointDir()):
+        value = own.rstrip("/").rpartition("/")[0]  # without the folder that Spark adds for each session
     return value or None
 
 
@@ -39,27 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or adopt ``fallback`` when none is set."""
-    if not _configured(spark):
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
-
-
-@functools.lru_cache(maxsize=1)
-def code_id() -> str:
-    """Short hash of this package's source: stored results are tied to the code that made them."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(name.encode() + fh.read())
-    return digest.hexdigest()[:10]
-
-
 STATE_DIR_KEY = "casemetrics.stateDir"
+# Raised when stored tables, histories or streams change their layout or meaning.
+STATE_FORMAT = 2
 
 
 def state_root(spark: SparkSession) -> str:
@@ -69,7 +48,5 @@ def state_root(spark: SparkSession) -> str:
     be changed at runtime, e.g. to keep separate runs apart), else below the
     shared checkpoint folder.
     """
-    from casemetrics import __version__
-
     base = spark.conf.get(STATE_DIR_KEY, None) or checkpoint_root(spark)
-    return f"{base.rstrip('/')}/casemetrics-{__version__}-{code_id()}"
+    return f"{base.rstrip('/')}/casemetrics-state-{STATE_FORMAT}"

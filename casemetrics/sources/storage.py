@@ -7,6 +7,7 @@ is always read and written by Spark.
 
 from __future__ import annotations
 
+import fnmatch
 import hashlib
 import json
 import os
@@ -25,6 +26,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """First line of a text file, empty for an empty file."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, p = _fs(spark, path)
@@ -33,6 +50,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def list_files(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Full paths of the files below a folder, at any depth, whose names match the pattern."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if fnmatch.fnmatch(file.getName(), pattern):
+            found.append(str(file.toString()))
+    return sorted(found)
+
+
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:
     """Create a small JSON file; fails rather than replacing an existing one."""
     fs, p = _fs(spark, path)

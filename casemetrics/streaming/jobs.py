@@ -1,21 +1,20 @@
 """Structured Streaming jobs over case export lines as they land.
 
-Every job reads the landing folder as a file stream, drops lines delivered
-twice with a watermarked deduplication (state is evicted once exports are
-older than the lateness allowance, so it stays bounded), and commits its
-progress to a checkpoint under the session's shared checkpoint folder.
-Results that are tables of totals are written per micro-batch as a new
-committed version keyed by batch ID, so a replayed batch after a restart is
-recognised and not applied twice.
+Every job reads the landing folder as a file stream and commits its progress to
+a checkpoint under the session's shared checkpoint folder.  Lines are compared
+with those landed before from the same exports, so a line counts once however
+late or often it is delivered.  Every micro-batch is recorded under its batch ID
+after its files are written; a batch replayed after a restart is not applied twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from casemetrics.functions.temporal import parse_export_ts
 from casemetrics.functions.text import na_to_null
@@ -28,7 +27,6 @@ from casemetrics.session import state_root
 from casemetrics.sources import storage
 
 LINE_KEY = ("source_file", "line_no")
-REDELIVERY_ALLOWANCE = "14 days"
 LATE_ALLOWANCE_DAYS = 14
 
 
@@ -51,16 +49,37 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def dedup_lines(stream: DataFrame, allowance: str = REDELIVERY_ALLOWANCE) -> DataFrame:
-    """Each (source_file, line_no) once.  A copy arrives with the same
-    ``exported_at``, which is part of the key and carries the watermark, so
-    keys of exports older than the allowance leave the state store."""
-    return (
-        stream.withColumn("_arrival", F.col("exported_at").cast("timestamp"))
-        .withWatermark("_arrival", allowance)
-        .dropDuplicates([*LINE_KEY, "_arrival"])
-        .drop("_arrival")
-    )
+class LandedLines:
+    """Distinct export lines, one folder per micro-batch, partitioned by export."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.root, self.schema = spark, root, schema
+
+    def batches(self) -> list[str]:
+        """Folders of the recorded batches, oldest first."""
+        names = storage.list_names(self.spark, f"{self.root}/_manifests")
+        return [storage.read_json(self.spark, f"{self.root}/_manifests/{n}")["folder"] for n in names if n.endswith(".json")]
+
+    def read(self, batches: list[str] | None = None) -> DataFrame:
+        batches = self.batches() if batches is None else batches
+        if not batches:
+            return self.spark.createDataFrame([], self.schema).withColumn("export_key", F.lit(""))
+        stored = StructType([*self.schema.fields, StructField("export_key", StringType()), StructField("batch", StringType())])
+        reader = self.spark.read.schema(stored).option("basePath", f"{self.root}/lines")
+        return reader.parquet(*(f"{self.root}/lines/{b}" for b in batches)).drop("batch")
+
+    def accept(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's lines that have not landed before."""
+        manifest = f"{self.root}/_manifests/{batch_id:010d}.json"
+        if storage.exists(self.spark, manifest):
+            return
+        keyed = batch.withColumn("export_key", F.date_format("exported_at", "yyyyMMddHHmmss"))
+        exports = [r[0] for r in keyed.select("export_key").distinct().collect()]  # one per export
+        landed = self.read().where(F.col("export_key").isin(exports)).select(*LINE_KEY)
+        folder = f"batch={batch_id:010d}-{uuid.uuid4().hex}"
+        fresh = keyed.dropDuplicates(list(LINE_KEY)).join(landed, list(LINE_KEY), "left_anti")
+        fresh.write.partitionBy("export_key").parquet(f"{self.root}/lines/{folder}")
+        storage.write_json(self.spark, manifest, {"folder": folder})
 
 
 def _run(query, checkpoint: str, sink: Callable | None = None, trigger_once: bool = True):
@@ -86,12 +105,17 @@ def _versioned_sink(store: StoredVersions, transform: Callable[[DataFrame, Store
 
 # ---------------------------------------------------------------- jobs over a landing folder
 
-def land_deduplicated_lines(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet") -> str:
-    """Append every distinct line to a Parquet table; returns the table's path."""
-    root = job_root(spark, "line_dedup", f"{folder}/{file_glob}")
-    lines = dedup_lines(read_landing(spark, folder, schema, file_glob))
-    _run(lines.writeStream.format("parquet").option("path", f"{root}/table"), f"{root}/checkpoint")
-    return f"{root}/table"
+def land_lines(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet") -> LandedLines:
+    """Land every distinct line of the files that arrived since the last run."""
+    root = job_root(spark, "landed_lines", f"{folder}/{file_glob}")
+    landed = LandedLines(spark, root, schema)
+    _run(read_landing(spark, folder, schema, file_glob).writeStream, f"{root}/checkpoint", landed.accept)
+    return landed
+
+
+def land_deduplicated_lines(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet") -> DataFrame:
+    """Every distinct line landed so far."""
+    return land_lines(spark, folder, schema, file_glob).read().select(*schema.names)
 
 
 def upsert_current_cases(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet") -> DataFrame:
@@ -106,16 +130,25 @@ def upsert_current_cases(spark: SparkSession, folder: str, schema: StructType, f
 
 def _totals_job(spark: SparkSession, name: str, folder: str, schema: StructType, file_glob: str,
                 totals: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Totals over all landed lines: each batch is counted once, and the counts are added up.
+
+    ``totals`` returns a key column followed by counts.
+    """
+    landed = land_lines(spark, folder, schema, file_glob)
     root = job_root(spark, name, f"{folder}/{file_glob}")
-    store = StoredVersions(spark, f"{root}/table")
-    counts = totals(dedup_lines(read_landing(spark, folder, schema, file_glob)))
-    sink = _versioned_sink(store, lambda batch, st: batch)
-    _run(counts.writeStream.outputMode("complete"), f"{root}/checkpoint", sink)
-    result = store.read()
-    if result is None:
-        empty = spark.createDataFrame([], schema)
-        return totals(empty)
-    return result
+    for batch in landed.batches():
+        manifest = f"{root}/_manifests/{batch}.json"
+        if not storage.exists(spark, manifest):
+            path = f"{root}/totals/{uuid.uuid4().hex}"
+            totals(landed.read([batch])).coalesce(1).write.parquet(path)
+            storage.write_json(spark, manifest, {"path": path})
+    paths = [storage.read_json(spark, f"{root}/_manifests/{n}")["path"] for n in storage.list_names(spark, f"{root}/_manifests")
+             if n.endswith(".json")]
+    empty = totals(spark.createDataFrame([], schema))
+    if not paths:
+        return empty
+    key, *counts = empty.columns
+    return spark.read.schema(empty.schema).parquet(*paths).groupBy(key).agg(*(F.sum(c).alias(c) for c in counts))
 
 
 def label_totals(lines: DataFrame) -> DataFrame:
@@ -158,14 +191,17 @@ def stream_late_windows(spark: SparkSession, folder: str, schema: StructType, fi
 # ---------------------------------------------------------------- queries over the case table
 
 def _case_source(spark: SparkSession, data_dir: str) -> tuple[str, StructType, str]:
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/case_rows.parquet").schema
-    return data_dir.rstrip("/"), schema, "case_rows.parquet"
+    """Landing folder, schema and file pattern of the case table, a single file or a folder of part files."""
+    folder = data_dir.rstrip("/")
+    table = f"{folder}/case_rows.parquet"
+    schema = spark.read.parquet(table).schema
+    return (table, schema, "*.parquet") if storage.is_folder(spark, table) else (folder, schema, "case_rows.parquet")
 
 
 def stream_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case export lines landed once each, whatever was delivered twice."""
     folder, schema, glob = _case_source(spark, data_dir)
-    return spark.read.parquet(land_deduplicated_lines(spark, folder, schema, glob)).select(*schema.names)
+    return land_deduplicated_lines(spark, folder, schema, glob)
 
 
 def stream_case_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

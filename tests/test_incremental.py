@@ -1,6 +1,7 @@
 """Resumable histories, keyed merges and streams: same result however the work is split."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -105,13 +106,14 @@ def test_streams_survive_restarts(spark, sf_small):
     exports = export_times(cases)
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = cases.schema
-    # first run sees five exports, the restarted runs see the rest
-    _land(spark, cases, exports[:5], landing)
+    # the first run sees the newest exports, the restarted runs the older ones and a late second copy
+    _land(spark, cases, exports[5:], landing)
     streams.land_deduplicated_lines(spark, landing, schema)
     streams.upsert_current_cases(spark, landing, schema)
     streams.stream_label_totals(spark, landing, schema)
     streams.stream_late_windows(spark, landing, schema)
-    _land(spark, cases, exports[5:], landing)
+    _land(spark, cases, exports[:5], landing)
+    shutil.copy(os.path.join(landing, exports[-1].strftime("case_data_%Y%m%d.parquet")), os.path.join(landing, "again.parquet"))
     table = streams.land_deduplicated_lines(spark, landing, schema)
     current = streams.upsert_current_cases(spark, landing, schema)
     totals = streams.stream_label_totals(spark, landing, schema)
@@ -119,7 +121,7 @@ def test_streams_survive_restarts(spark, sf_small):
     windows = streams.stream_late_windows(spark, landing, schema)
 
     lines = cases.dropDuplicates(["source_file", "line_no"])
-    assert _rows(spark.read.parquet(table).select(*schema.names)) == _rows(lines)
+    assert _rows(table) == _rows(lines)
     assert _rows(current) == _rows(merges.case_view(merges.merge_cases(None, cases)))
     want = comments.label_comments(lines).groupBy("cleaned_comments").agg(F.count(F.lit(1)).alias("lines"))
     assert _rows(totals) == _rows(want)

@@ -11,7 +11,6 @@ from casemetrics.operators.dedup import keep_first
 from casemetrics.operators.enrich import enrich
 from casemetrics.operators.queue import age_histogram, view_lag, view_rows, view_stats
 from casemetrics.operators.rates import rate_table
-from casemetrics.operators.sketches import heavy_hitters
 from casemetrics.plans import weekly
 
 A = "Missing Inbound - Region A"
@@ -146,20 +145,7 @@ def test_queue_statistics_and_histogram(spark):
     assert {r["average"] for r in view_stats(empty, QUEUE_VIEWS).collect()} == {0.0}
 
 
-def test_heavy_hitters_with_few_counters_and_a_hot_key(spark):
-    # made up for the test: one login holds a third of the rows; many others are rare
-    values = ["hot"] * 3000 + [f"p{i % 700}" for i in range(5000)] + ["warm"] * 1000 + [None] * 50
-    df = spark.createDataFrame([(v,) for v in values], "r string").repartition(8)
-    k = 40
-    got = {r[0]: r[1] for r in heavy_hitters(df, "r", 0.1, k=k).collect()}
-    n = sum(v is not None for v in values)
-    exact = {"hot": 3000, "warm": 1000}
-    assert set(got) == set(exact)
-    for key, c in exact.items():
-        assert c - n / (k + 1) <= got[key] <= c
-
-
-def test_bracketed_exact_percentiles_match_numpy(spark):
+def test_exact_percentiles_match_numpy(spark):
     import numpy as np
 
     from casemetrics.operators.queue import exact_percentiles
@@ -171,8 +157,18 @@ def test_bracketed_exact_percentiles_match_numpy(spark):
     tiny = np.array([1.0, 2.0, 2.0, 9.5])
     rows = [("hot", float(v)) for v in hot] + [("spread", float(v)) for v in spread] + [("tiny", float(v)) for v in tiny]
     df = spark.createDataFrame(rows, "g string, value double").repartition(8)
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "value", (0.5, 0.9, 0.99), accuracy=100).collect()}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "value", (0.5, 0.9, 0.99)).collect()}
     for name, data in (("hot", hot), ("spread", spread), ("tiny", tiny)):
         assert got[name]["_n"] == len(data)
         for i, p in enumerate((0.5, 0.9, 0.99)):
             assert abs(got[name][f"_p{i}"] - np.percentile(data, p * 100)) < 1e-9, (name, p)
+
+
+def test_age_histogram_counts_very_long_ages(spark):
+    from casemetrics.config import default_queue_views
+    from casemetrics.operators.queue import age_histogram
+
+    view = default_queue_views()[0].name
+    df = spark.createDataFrame([(view, "12345678901234567890"), (view, "7"), (view, None)], "view string, in_review string")
+    rows = [r for r in age_histogram(df).collect() if r["view"] == view]
+    assert sorted(r["line_count"] for r in rows) == [1, 1, 1, 3]

@@ -146,7 +146,7 @@ def test_approx_percentiles_rank_error(spark, folder):
 
 
 def test_comment_model_held_out_accuracy(spark, sf_small):
-    scored = models.comment_tag_model(spark, sf_small)
+    scored = models.comment_tag_accuracy(spark, sf_small)
     r = scored.agg(
         (F.sum(F.when(F.col("rule_label") == F.col("predicted_label"), F.col("weight")).otherwise(0)) / F.sum("weight")).alias("acc"),
         F.count(F.lit(1)).alias("n"),
@@ -154,6 +154,16 @@ def test_comment_model_held_out_accuracy(spark, sf_small):
     assert r["n"] > 50 and r["acc"] >= 0.9
 
 
+def test_comment_model_tags_all_other_comments(spark, sf_small):
+    texts = models.comment_texts(spark, sf_small)
+    tagged = texts.where("rule_label <> 'Other comments'")
+    # made up for the test: wordings outside the rules
+    new = spark.createDataFrame([("the tool threw an error again", "Other comments", 1.0), ("needs a review please", "Other comments", 1.0)], texts.schema)
+    found = {r["text"]: r["predicted_label"] for r in models.tag_texts(tagged, new).collect()}
+    assert found == {"the tool threw an error again": "#Tool_error", "needs a review please": "#Review_needed"}
+    assert models.comment_tag_model(spark, sf_small).count() == texts.where("rule_label = 'Other comments'").count()
+
+
 def test_invalid_model_scores_newest_export(spark, sf_small):
     scored = models.invalid_case_model(spark, sf_small).cache()
     newest = read_table(spark, sf_small, "case_rows").agg(F.max("exported_at")).first()[0]
