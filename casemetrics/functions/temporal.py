@@ -2,10 +2,9 @@
 
 The exports write one column of dates in several layouts (see
 ``config.DATE_FORMATS``).  Each layout is recognised by a strict regular
-expression, its fields are pulled out and ``try_make_timestamp_ntz`` builds
-a timestamp without time zone, returning null for impossible dates such as
-``31/31/2026``.  Everything stays a native expression, so it runs inside
-whole-stage code generation and never depends on the session time zone.
+expression and then cast to a timestamp without time zone, which gives null for
+impossible dates such as ``31/31/2026``.  Everything stays a native expression, so
+it runs inside whole-stage code generation and never depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -19,51 +18,31 @@ from pyspark.sql import functions as F
 from casemetrics.functions.text import ustrip
 
 # yyyy-MM-dd, optionally followed by ' HH:mm:ss' or 'THH:mm:ss'.
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
-# M/d/yyyy, optionally followed by ' h:mm:ss AM' or ' h:mm:ss PM'.
-US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2}):(\d{2}) ([AP]M))?$"
-
-
-def _grp(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx)
-
-
-def _int(s: Column) -> Column:
-    return F.when(s == "", F.lit(0)).otherwise(s.cast("int"))
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?$"
+CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+# M/d/yyyy, optionally followed by ' h:mm:ss AM' or ' h:mm:ss PM' with hours from 1 to 12.
+US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?:( (?:0?[1-9]|1[0-2]):\d{2}:\d{2}) [AP]M)?$"
 
 
 def parse_export_ts(c: Column | str) -> Column:
-    """Trimmed text in any export date layout to timestamp_ntz, else null."""
+    """Trimmed text in any export date layout to timestamp_ntz, else null.
+
+    American dates are rewritten in ISO order; 12 AM is midnight, 12 PM is noon.
+    """
     s = ustrip(F.col(c) if isinstance(c, str) else c)
-    iso = s.rlike(ISO_PATTERN)
-    us = s.rlike(US_PATTERN)
-    iso_ts = F.try_make_timestamp_ntz(
-        _grp(s, ISO_PATTERN, 1).cast("int"),
-        _grp(s, ISO_PATTERN, 2).cast("int"),
-        _grp(s, ISO_PATTERN, 3).cast("int"),
-        _int(_grp(s, ISO_PATTERN, 4)),
-        _int(_grp(s, ISO_PATTERN, 5)),
-        _int(_grp(s, ISO_PATTERN, 6)).cast("decimal(8,6)"),
-    )
-    hour12 = _grp(s, US_PATTERN, 4)
-    has_time = hour12 != ""
-    h = hour12.cast("int")
-    hour24 = F.when(~has_time, F.lit(0)).otherwise(
-        F.pmod(h, F.lit(12)) + F.when(_grp(s, US_PATTERN, 7) == "PM", F.lit(12)).otherwise(F.lit(0))
-    )
-    valid_hour = ~has_time | ((h >= 1) & (h <= 12))
-    us_ts = F.when(
-        valid_hour,
-        F.try_make_timestamp_ntz(
-            _grp(s, US_PATTERN, 3).cast("int"),
-            _grp(s, US_PATTERN, 1).cast("int"),
-            _grp(s, US_PATTERN, 2).cast("int"),
-            hour24,
-            _int(_grp(s, US_PATTERN, 5)),
-            _int(_grp(s, US_PATTERN, 6)).cast("decimal(8,6)"),
-        ),
+    us = F.regexp_replace(s, US_PATTERN, "$3-$1-$2$4").try_cast("timestamp_ntz")
+    noon = F.hour(us) == 12
+    shift = F.when(s.endswith("PM") & ~noon, 12).when(s.endswith("AM") & noon, -12).otherwise(0)
+    return (
+        F.when(s.rlike(ISO_PATTERN), s.try_cast("timestamp_ntz"))
+        .when(s.rlike(US_PATTERN), us + F.make_dt_interval(hours=shift))
     )
-    return F.when(iso, iso_ts).when(us, us_ts).cast("timestamp_ntz")
+
+
+def parse_clock_ts(c: Column | str) -> Column:
+    """Trimmed ISO text with a time of day to timestamp_ntz, else null."""
+    s = ustrip(c)
+    return F.when(s.rlike(CLOCK_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def iso_week(ts: Column) -> Column:

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("case_rows", "resolution_rows", "queue_rows", "category_groups")
+TABLES = ("case_rows", "resolution_rows", "queue_rows", "answer_rows", "category_groups")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

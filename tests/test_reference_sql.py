@@ -6,7 +6,7 @@ rows and repeated keys.
 
 import pytest
 
-from casemetrics.plans import approx, comments, exports, history, merges, queue, rate, weekly
+from casemetrics.plans import approx, comments, exports, history, merges, people, queue, rate, weekly, workload
 from casemetrics.streaming import jobs as streams
 
 from compare import assert_same
@@ -57,6 +57,11 @@ PAIRS = [
     (exports.team_load, exports.TEAM_LOAD_SQL),
     (exports.site_invalid_rates, exports.SITE_INVALID_RATES_SQL),
     (exports.weekly_case_trend, exports.WEEKLY_CASE_TREND_SQL),
+    (people.staff_directory, people.STAFF_DIRECTORY_SQL),
+    (people.resolver_answer_times, people.RESOLVER_ANSWER_TIMES_SQL),
+    (people.invalid_request_outliers, people.INVALID_REQUEST_OUTLIERS_SQL),
+    (workload.case_lifecycle, workload.CASE_LIFECYCLE_SQL),
+    (workload.weekly_workload_forecast, workload.WEEKLY_WORKLOAD_FORECAST_SQL),
     (streams.stream_line_dedup, streams.STREAM_LINE_DEDUP_SQL),
     (streams.stream_case_history_upsert, streams.STREAM_CASE_HISTORY_UPSERT_SQL),
     (streams.late_case_window_counts, streams.LATE_CASE_WINDOW_COUNTS_SQL),
