@@ -28,6 +28,18 @@ DATE_FORMATS: tuple[str, ...] = (
     "M/d/yyyy h:mm:ss AM|PM",
 )
 
+# Report columns and their headers in the raw CSV exports.
+CASE_HEADERS = {
+    "case_id": "Case ID", "requester": "Requester", "requester_skill": "Requester Skill",
+    "requester_supervisor": "Requester Supervisor", "skip_manager": "Skip Manager", "resolver": "Resolver",
+    "gap": "Gap", "site": "Site", "case_date": "Date", "question": "Question",
+    "advisor_comments": "Advisor Comments", "category": "Category",
+}
+RESOLUTION_HEADERS = {
+    "case_id": "Case ID", "associate": "Associate", "supervisor": "Supervisor", "category": "Category",
+    "resolved_at": "Resolved At", "resolution_code": "Resolution Code", "notes": "Notes",
+}
+
 # Logins of the regional resolver team (compared lower-cased).
 RESOLVER_TEAM: tuple[str, ...] = (
     "resolver_01", "resolver_02", "resolver_03", "resolver_04", "resolver_05",

@@ -123,16 +123,14 @@ def unresolved_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case lines that landed more than two weeks after they were raised."""
-    lines = distinct_lines(read_table(spark, data_dir, "case_rows"))
     ts = parse_export_ts(na_to_null("case_date"))
-    lateness = days_between(F.col("exported_at"), F.col("case_ts"))
-    return (
-        lines.select("source_file", "line_no", clean_text("case_id").alias("case_id"),
-                     ts.alias("case_ts"), "exported_at")
-        .withColumn("lateness_days", lateness)
+    late = (
+        read_table(spark, data_dir, "case_rows")
+        .select("source_file", "line_no", clean_text("case_id").alias("case_id"), ts.alias("case_ts"), "exported_at")
         .where(F.timestamp_diff("MICROSECOND", F.col("case_ts"), F.col("exported_at"))
                > LATE_AFTER_DAYS * 86_400_000_000)
     )
+    return distinct_lines(late).withColumn("lateness_days", days_between(F.col("exported_at"), F.col("case_ts")))
 
 
 def person_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,12 +198,14 @@ def write_case_validation(df: DataFrame, clean_path: str, quarantine_path: str)
 
 def team_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests answered per regional team member per export."""
-    lines = distinct_lines(read_table(spark, data_dir, "case_rows"))
-    resolver = norm_lower(na_to_null("resolver"))
-    return (
-        lines.withColumn("resolver", resolver)
+    team = (
+        read_table(spark, data_dir, "case_rows")
+        .select("source_file", "line_no", "exported_at", norm_lower(na_to_null("resolver")).alias("resolver"), "gap",
+                "advisor_comments")
         .where(F.col("resolver").isin(*RESOLVER_TEAM))
-        .groupBy("exported_at", "resolver")
+    )
+    return (
+        distinct_lines(team).groupBy("exported_at", "resolver")
         .agg(
             F.count(F.lit(1)).alias("case_lines"),
             F.count_if(is_invalid_loose("gap")).alias("invalid_lines"),
@@ -239,7 +239,8 @@ def current_case_rows(cases: DataFrame) -> DataFrame:
 
 def weekly_case_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and invalid requests per ISO week raised, newest version of each case."""
-    current = current_case_rows(read_table(spark, data_dir, "case_rows"))
+    cases = read_table(spark, data_dir, "case_rows")
+    current = current_case_rows(cases.select("case_id", "case_date", "gap", "exported_at", "source_file", "line_no"))
     ts = parse_export_ts(na_to_null("case_date"))
     return (
         current.select(iso_week_year(ts).alias("iso_year"), iso_week(ts).alias("iso_week"),

@@ -121,7 +121,7 @@ def scorecard(
     sites = keep_first(
         cases.select(*by, F.lower("requester").alias("_site_key"), "site", "source_file", "line_no"),
         [*by, "_site_key"], values=["site"],
-    ).where(F.col("_site_key").isNotNull())
+    )
     cc = case_counts.select(*[F.col(b).alias(f"_c_{b}") for b in by], "requester", "case_count", "invalid_case_count")
     st = sites.select(*[F.col(b).alias(f"_s_{b}") for b in by], "_site_key", "site")
     out = res_counts.join(
@@ -129,7 +129,7 @@ def scorecard(
         "left",
     )
     out = out.join(
-        st, [F.lower(out["associate"]) == st["_site_key"]] + [out[b] == st[f"_s_{b}"] for b in by], "left"
+        st, [F.lower(out["associate"]).eqNullSafe(st["_site_key"])] + [out[b] == st[f"_s_{b}"] for b in by], "left"
     )
     return out.select(
         *by,
@@ -333,11 +333,11 @@ ca AS (SELECT {reg_x}requester, count(*)::BIGINT AS case_count,
        FROM regional GROUP BY ALL),
 s AS (SELECT {part}k, site FROM (SELECT {part}lower(requester) AS k, site,
              row_number() OVER (PARTITION BY {part}lower(requester) ORDER BY source_file, line_no) AS rn FROM c)
-      WHERE rn = 1 AND k IS NOT NULL)
+      WHERE rn = 1)
 SELECT {lead}{week} AS week_no, ra.associate, coalesce(ca.case_count, 0)::BIGINT AS case_count,
        ra.resolve_count, ra.manager, coalesce(ca.invalid_case_count, 0)::BIGINT AS invalid_case_count, s.site
 FROM ra LEFT JOIN ca ON {on_c}ra.associate IS NOT DISTINCT FROM ca.requester
-        LEFT JOIN s ON {on_s}lower(ra.associate) = s.k
+        LEFT JOIN s ON {on_s}lower(ra.associate) IS NOT DISTINCT FROM s.k
 """
 
 

@@ -101,11 +101,44 @@ def test_workbook_reader_matches_headers(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "review_queue_20260907_000.xlsx"), "wb") as fh:
         fh.write(_shared_string_workbook())
-    df = read_workbook_sheets(spark, folder, ["case_id", "in_review", "queue"])
+    df = read_workbook_sheets(spark, folder, ["case_id", "in_review", "queue"], sheets=["Resolved Cases"])
     rows = sorted(tuple(r) for r in df.select("sheet", "row_no", "case_id", "in_review", "queue").collect())
     assert rows == [("Resolved Cases", 2, "4001", "3", None), ("Resolved Cases", 4, None, None, None)]
 
 
+def test_workbook_reader_names_what_is_missing(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "review_queue_20260907_000.xlsx"), "wb") as fh:
+        fh.write(_shared_string_workbook())
+    with pytest.raises(Exception, match="no sheet .*Unassigned Cases"):
+        read_workbook_sheets(spark, folder, ["case_id"]).collect()
+    with pytest.raises(Exception, match="no columns .*queue"):
+        read_workbook_sheets(spark, folder, ["case_id", "queue"], sheets=None, required=["queue"]).collect()
+
+
+def test_workbook_reader_reads_date_cells_and_longer_headers(spark):
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "review_queue_20260907_000.xlsx")
+    with open(path, "wb") as fh:
+        fh.write(_shared_string_workbook())
+    with zipfile.ZipFile(path, "a") as zf:
+        zf.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><numFmts><numFmt numFmtId="170" formatCode="yyyy\\-mm"/></numFmts>'
+                    '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/></cellXfs></styleSheet>')
+        zf.writestr("xl/worksheets/sheet3.xml", f'<worksheet xmlns="{main}"><sheetData>'
+                    '<row r="1"><c r="A1" t="inlineStr"><is><t>\u00a0Transfer_Date UTC</t></is></c>'
+                    '<c r="B1" t="inlineStr"><is><t>Date</t></is></c></row>'
+                    '<row r="2"><c r="A2" s="1"><v>46272.25</v></c><c r="B2" s="0"><v>7</v></c></row></sheetData></worksheet>')
+        book = (f'<workbook xmlns="{main}" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+                '<sheet name="Moves" sheetId="1" r:id="rId3"/></sheets></workbook>')
+        rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                '<Relationship Id="rId3" Target="worksheets/sheet3.xml"/></Relationships>')
+        zf.writestr("xl/workbook.xml", book)
+        zf.writestr("xl/_rels/workbook.xml.rels", rels)
+    row = read_workbook_sheets(spark, folder, ["transfer_date", "date"], sheets=None).first()
+    assert (row["transfer_date"], row["date"]) == ("2026-09-07 06:00:00", "7")
+
+
 def test_newest_file_by_modification_time(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, name in enumerate(["case_data_b.csv", "case_data_a.csv", "notes.txt"]):
