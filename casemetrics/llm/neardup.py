@@ -25,6 +25,8 @@ SEED = 42
 GROUP_ROWS = 500_000
 PAIRS_AT_ONCE = 400_000
 SMALL = 64
+# Fingerprints with over one in so many of all rows are joined apart; there are fewer than this.
+HOT_ONE_IN = 1_000
 
 
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -197,14 +199,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     differ in at most ``max_bits`` bits.  Null and empty texts share fingerprint 0.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct-fingerprints")
     roots = connected(close_links(distinct, max_bits))
     roots = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     known = distinct.join(roots, "fingerprint")
     smallest = known.groupBy("root").agg(F.min("first").alias("component"))
     component = distinct.join(known.select("fingerprint", "root").join(smallest, "root"), "fingerprint", "left")
-    component = component.select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    component = stored(component.select("fingerprint", "copies", F.coalesce("component", "first").alias("component_id")), "components")
+    rows = component.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    hot = F.col("copies") * HOT_ONE_IN > rows
+    few, many = component.where(hot).withColumn("_hot", F.lit(True)), component.where(~hot)
+    marked = prints.join(F.broadcast(few), "fingerprint", "left")
+    rest = marked.where("_hot is null").select("doc_id", "fingerprint").join(many, "fingerprint")
+    columns = ["doc_id", "fingerprint", "component_id"]
+    return marked.where("_hot").select(columns).union(rest.select(columns))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

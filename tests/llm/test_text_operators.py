@@ -83,7 +83,9 @@ def test_mix_meets_targets_and_repeats(spark, odd_docs, no_docs):
     assert mixing.mix_documents(no_docs).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("one_in", [1_000, 30])  # all fingerprints count as very frequent, or only some
+def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs, monkeypatch, one_in):
+    monkeypatch.setattr(neardup, "HOT_ONE_IN", one_in)
     rng = random.Random(2)
     base = [" ".join(f"w{rng.randint(0, 400)}" for _ in range(300)) for _ in range(30)]
     texts = base + [b.replace(rng.choice(b.split()), "changed", 1) for b in base for _ in range(4)]  # near copies
