@@ -1,8 +1,8 @@
 """Licence notices in documents.
 
 Texts and notices are cut into overlapping windows of a few word shingles.  A
-window's MinHash bands (one row each) retrieve the notices that share a band; a
-notice is reported where the document holds at least ``CONTAINED`` of its shingles
+window's MinHash bands (one row each) retrieve the notices that share a band, and a
+notice of a single shingle is looked up by the shingle itself; a notice is reported where the document holds at least ``CONTAINED`` of its shingles
 close together.  All of it is one column expression per text, without a shuffle.
 """
 
@@ -61,9 +61,8 @@ def shingles(text: Column) -> Column:
 
 
 def bands(window: list[Column]) -> list[Column]:
-    """One MinHash per band: the least of the window's shingle hashes under the band's own mixing."""
-    masks = [(b * 0x9E3779B97F4A7C15) % 2**63 for b in range(BANDS)]
-    return [F.least(*(h.bitwiseXOR(F.lit(m)) for h in window)) for m in masks]
+    """One MinHash per band, the least of the window's shingles hashed anew for the band; last, the first shingle itself."""
+    return [F.least(*(F.xxhash64(h, F.lit(b)) for h in window)) for b in range(BANDS)] + [window[0]]
 
 
 def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
@@ -74,9 +73,8 @@ def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFram
 
 
 def windows(items: Column) -> Column:
-    """Start positions (from 1) of all windows; fewer shingles than a window make one."""
-    last = F.greatest(F.size(items) - WINDOW + 1, F.lit(1))
-    return F.when(F.size(items) > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    """Start positions (from 1) of all windows: one for each shingle, the last ones shorter."""
+    return F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items))).otherwise(F.array().cast("array<int>"))
 
 
 def window_at(items: Column, start: Column) -> list[Column]:
@@ -93,8 +91,8 @@ def scan_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
     table = notice_table(docs.sparkSession, notices)
     cut = table.select("*", F.explode(windows(F.col("wanted"))).alias("at"))
     named = F.array(*(F.struct(F.lit(b).alias("band"), key.alias("key")) for b, key in enumerate(bands(window_at(F.col("wanted"), F.col("at"))))))
-    keys = cut.select("licence", "notice", "wanted", F.inline(named)).distinct()
-    known: dict[int, list[int]] = {b: [] for b in range(BANDS)}
+    keys = cut.select("licence", "notice", "wanted", F.inline(named)).where((F.col("band") < BANDS) | (F.size("wanted") == 1)).distinct()
+    known: dict[int, list[int]] = {b: [] for b in range(BANDS + 1)}
     for band, key in keys.select("band", "key").distinct().collect():  # a few for each word of the notices
         known[band].append(key)
     longest = max(len(text.split()) for texts in notices.values() for text in texts)

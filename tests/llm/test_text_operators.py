@@ -139,6 +139,13 @@ def test_licences_found_whole_and_slightly_changed(spark, odd_docs, no_docs):
     assert licences.scan_licences(odd_docs).count() == licences.scan_licences(no_docs).count() == 0
 
 
+def test_short_licence_notices_are_found_after_any_text(spark):
+    short = [(licence, text) for licence, texts in licences.NOTICES.items() for text in texts if len(text.split()) <= 6]
+    rows = [(100 * n + k, f"some words number {k} {k * k} {text}") for n, (_, text) in enumerate(short) for k in range(100)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(doc, short[doc // 100][0]) for doc, _ in rows}
+
+
 def test_fingerprints_add_up_in_any_order(spark, odd_docs, no_docs):
     one, two, both = (fingerprints.fingerprint(t) for t in ("first line here now", "second one", "second one\nfirst line here now"))
     assert fingerprints.combine(one, two) == both == fingerprints.fingerprint("first line here now\nsecond one")
