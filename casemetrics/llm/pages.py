@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from casemetrics.llm.common import read
 
-# Comments, and elements whose contents are never text for readers.
-DROPPED = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|title|select|textarea|button)\b(?:.*?</\1\s*>|.*\Z)")
+# Comments, and tags of elements whose contents are never text for readers.
+UNREAD = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(/?)(script|style|noscript|template|svg|iframe|object|title|select|textarea|button)(?=[\s/>]|\Z)")
+# Nothing but their own closing tag ends these; without one they run to the end of the page.
+RAW_END = {name: re.compile(rf"(?i)</{name}(?=[\s/>])[^>]*>") for name in ("script", "style", "title", "textarea")}
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'<>]|"[^"<]*+"|'[^'<]*+'|["'])*+)>|<[!?][^>]*>""")
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
@@ -34,9 +36,43 @@ INPUT = PATH_SIZE + WORD_SIZE + 3
 PAGES_AT_ONCE = 64
 
 
+def readable(page: str) -> str:
+    """The page with a space for each comment and each element that is not for readers.
+
+    An element that is never closed hides nothing, unless it is one of ``RAW_END``.
+    """
+    hidden, opened, at = [], {}, 0
+    while tag := UNREAD.search(page, at):
+        start, at = tag.span()
+        name = (tag[2] or "").lower()
+        if not name:
+            hidden.append((start, at))
+        elif tag[1]:
+            if opened.get(name):
+                first = opened[name].pop()
+                hidden.append((first, page.find(">", at) + 1 or len(page)))
+                for starts in opened.values():  # what is still open inside ends here too
+                    while starts and starts[-1] > first:
+                        starts.pop()
+        elif (name == "svg" or opened.get("svg")) and (whole := TAG.match(page, start)) and whole[3].endswith("/"):
+            hidden.append((start, whole.end()))
+        elif name in RAW_END:
+            end = RAW_END[name].search(page, at)
+            at = end.end() if end else len(page)
+            hidden.append((start, at))
+        else:
+            opened.setdefault(name, []).append(start)
+    pieces, at = [], 0
+    for start, end in sorted(hidden):
+        if start >= at:
+            pieces.append(page[at:start])
+        at = max(at, end)
+    return " ".join([*pieces, page[at:]])
+
+
 def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks in page order: path of open tags with their classes and ids, text, characters inside links."""
-    page = DROPPED.sub(" ", page)
+    page = readable(page)
     blocks, path, pieces, linked, at = [], [], [], 0, 0
 
     def close():

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -58,6 +59,21 @@ def test_page_blocks_and_unseen_layouts(spark):
     assert wrong <= 0.02 * total
 
 
+@pytest.mark.parametrize("between, kept", [
+    ("<svg-icon></svg-icon>", ""), ("<button-group>", ""), ("<svg class='a'/>", ""), ("<button>", ""), ("<select>", ""), ("<object>", ""), ("<noscript>", ""),
+    ("<svg><style/><title/><svg>x</svg>y</svg>", ""), ("<button>Menu <button>x</button>", "Menu"), ("<object><button></object>", ""),
+    ("<script>'<svg>'</script >", ""), ("<SELECT a='>'><option>x</SELECT>", ""), ("<!-- <svg> -->", ""),
+])
+def test_elements_not_for_readers_hide_only_themselves(between, kept):
+    page = f"<p>Before.</p>{between}<p>After.</p><button>x</button><svg><text>x</text></svg><p>Last.</p>"
+    assert [text for _, text, _ in pages.page_blocks(page)] == ["Before.", *kept.split(), "After.", "Last."]
+
+
+def test_unclosed_scripts_run_to_the_end():
+    for name in ("script", "style", "title", "textarea"):
+        assert [text for _, text, _ in pages.page_blocks(f"<p>Before.</p><{name}>x<p>y</p>")] == ["Before."]
+
+
 def test_quality_on_held_out_labels(spark, data_root, odd_docs):
     scored = quality.document_quality(spark, os.path.join(data_root, "sf0.1"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet"))
