@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from casemetrics.llm.common import read
 
 LOCAL = r"[A-Za-z0-9._%+-]"
+# Characters of an account number by country, spaces not counted.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC",
+    33: "RU",
+}
+ACCOUNT = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, names in ACCOUNT_LENGTHS.items())
 # Possessive repeats and starts only at the beginning of a run keep long runs linear;
 # they match what the plain patterns match, as no run can match from its middle.
 PATTERNS = {
@@ -21,7 +30,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{ACCOUNT})(?![A-Za-z0-9])",
     "secret": r"(?i)(?<![a-z0-9])(?:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[a-z0-9+/_.-]{12,}+[\"']?",
 }
 BASE_KINDS = ("email", "ip", "card", "phone")

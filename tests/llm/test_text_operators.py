@@ -130,6 +130,18 @@ def test_personal_data_positions_and_redaction(spark, odd_docs, no_docs):
     assert pii.find_personal_data(no_docs).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Common examples with valid check digits; the words around them are made up for the test.
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947",
+                "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "NL91ABNA0417164300", "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"]
+    after = [" BIC COBADEFFXXX", " 2024 12", " " + accounts[0], " USD", ". Then", "", "\nA B"]
+    rows = [(i, f"IBAN {account}{rest}") for i, (account, rest) in enumerate((a, r) for a in accounts for r in after)]
+    found = pii.find_personal_data(spark.createDataFrame(rows + [(-1, "DE88 3704 0044 0532 0130 00 BIC")], "doc_id long, text string")).collect()
+    for r in found:
+        want = [] if r.doc_id < 0 else [accounts[r.doc_id // len(after)]] + accounts[:1] * (r.doc_id % len(after) == 2)
+        assert [r.text[s.start : s.end] for s in r.spans if s.kind == "iban"] == want
+
+
 def test_licences_found_whole_and_slightly_changed(spark, odd_docs, no_docs):
     long = next(t for t in licences.NOTICES["GPL-3.0"] if len(t) > 200)
     rows = [(1, "a b c\nReleased under the MIT License.\nd e"), (2, f"start {long.replace('modify', 'change')} end"), (3, "licensed under nothing at all, free text"),
