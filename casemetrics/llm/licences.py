@@ -3,7 +3,9 @@
 Texts and notices are cut into overlapping windows of a few word shingles.  A
 window's MinHash bands (one row each) retrieve the notices that share a band, and a
 notice of a single shingle is looked up by the shingle itself; a notice is reported where the document holds at least ``CONTAINED`` of its shingles
-close together.  All of it is one column expression per text, without a shuffle.
+close together.  Notices that share a shingle, such as those of two versions of a
+licence, compete for its place: the one that is contained best is meant.  Texts are
+searched by one column expression and are not shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import operator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from casemetrics.llm.common import WORD, read
 from casemetrics.llm.pii import let
@@ -24,6 +27,16 @@ CONTAINED = 0.8
 WINDOW = 2
 BANDS = 10
 
+
+def gnu_notices(name: str, version: str) -> list[str]:
+    free = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
+    return [
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"{free} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"{free}, version {version}, as published by the Free Software Foundation.",
+    ]
+
+
 # Notices by licence, as projects commonly write them.
 NOTICES = {
     "Apache-2.0": [
@@ -40,10 +53,13 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
+    "GPL-1.0": gnu_notices("General Public License", "1"),
+    "GPL-2.0": gnu_notices("General Public License", "2"),
+    "GPL-3.0": gnu_notices("General Public License", "3"),
+    "LGPL-2.0": gnu_notices("Library General Public License", "2") + gnu_notices("Lesser General Public License", "2"),
+    "LGPL-2.1": gnu_notices("Lesser General Public License", "2.1"),
+    "LGPL-3.0": gnu_notices("Lesser General Public License", "3"),
+    "AGPL-3.0": gnu_notices("Affero General Public License", "3"),
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -91,7 +107,7 @@ def scan_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
     table = notice_table(docs.sparkSession, notices)
     cut = table.select("*", F.explode(windows(F.col("wanted"))).alias("at"))
     named = F.array(*(F.struct(F.lit(b).alias("band"), key.alias("key")) for b, key in enumerate(bands(window_at(F.col("wanted"), F.col("at"))))))
-    keys = cut.select("licence", "notice", "wanted", F.inline(named)).where((F.col("band") < BANDS) | (F.size("wanted") == 1)).distinct()
+    keys = cut.select("wanted", F.inline(named)).where((F.col("band") < BANDS) | (F.size("wanted") == 1))
     known: dict[int, list[int]] = {b: [] for b in range(BANDS + 1)}
     for band, key in keys.select("band", "key").distinct().collect():  # a few for each word of the notices
         known[band].append(key)
@@ -105,21 +121,28 @@ def scan_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
 
     def near(items: Column, start: Column) -> Column:
         first = F.greatest(start - longest, F.lit(1))
-        return F.struct(start.alias("at"), first.alias("first"), F.slice(items, first, 2 * longest + WINDOW).alias("near"),
-                        F.array(*(F.struct(F.lit(b).alias("band"), k.alias("key")) for b, k in enumerate(bands(window_at(items, start))))).alias("bands"))
+        return F.struct(start.alias("at"), first.alias("first"), F.element_at(items, start).alias("shingle"),
+                        F.slice(items, first, 2 * longest + WINDOW).alias("near"))
 
     places = let(shingles(F.coalesce("text", F.lit(""))), lambda items: let(hits(items), lambda hit: F.transform(
         F.filter(windows(items), lambda s: F.element_at(hit, s)), lambda s: near(items, s))))
-    found = docs.select("doc_id", F.inline(places)).select("doc_id", "at", "first", "near", F.inline("bands"))
-    retrieved = found.join(F.broadcast(keys), ["band", "key"])  # as many rows as the notices have shingles and bands
-    # A notice that overlaps the window lies within its own length of it.
+    by_shingle = table.select("licence", "wanted", F.posexplode("wanted").alias("index", "shingle"))
+    retrieved = docs.select("doc_id", F.inline(places)).join(F.broadcast(by_shingle), "shingle")  # as many rows as the notices have shingles
     size = F.size("wanted")
+
+    def share(start: Column, end: Column) -> Column:
+        return F.size(F.array_intersect("wanted", F.slice("near", start - F.col("first") + 1, end - start))) / size
+
+    # A notice that holds the shingle lies within its own length of it, also with words put in.
+    # Parts of two neighbours can add up to a third notice, so shingles in their exact places count first.
     start = F.greatest(F.col("at") - size + 1, F.col("first"))
-    around = F.slice("near", start - F.col("first") + 1, F.col("at") - start + size + WINDOW - 1)
-    share = F.size(F.array_intersect("wanted", around)) / size
+    exact = F.col("at") - F.col("index")
+    fit = F.struct(share(F.greatest(exact, F.col("first")), exact + size).alias("in_place"), "containment")
+    place = Window.partitionBy("doc_id", "at", "text_id")  # ids may repeat
     return (
-        retrieved.select("doc_id", "licence", (start - 1).alias("first_word"), share.alias("containment"))
-        .where(F.col("containment") >= CONTAINED)
+        retrieved.withColumn("containment", share(start, F.col("at") + size + WINDOW - 1)).where(F.col("containment") >= CONTAINED)
+        .select("doc_id", "at", F.xxhash64("near").alias("text_id"), "licence", (start - 1).alias("first_word"), "containment", fit.alias("fit"))
+        .withColumn("best", F.max("fit").over(place)).where("fit = best")
         .groupBy("doc_id", "licence").agg(F.min("first_word").alias("first_word"), F.max("containment").alias("containment"))
     )
 

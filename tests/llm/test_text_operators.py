@@ -158,6 +158,19 @@ def test_short_licence_notices_are_found_after_any_text(spark):
     assert {(r.doc_id, r.licence) for r in found} == {(doc, short[doc // 100][0]) for doc, _ in rows}
 
 
+def test_each_notice_is_reported_under_its_own_licence_only(spark):
+    free = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    common = [("GPL-2.0", free.format("program", "General Public License", 2)), ("LGPL-2.1", free.format("library", "Lesser General Public License", "2.1")),
+              ("LGPL-3.0", free.format("library", "Lesser General Public License", 3)), ("AGPL-3.0", free.format("program", "Affero General Public License", 3)),
+              ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.")]
+    common += [(licence, text) for licence, texts in licences.NOTICES.items() for text in texts]
+    rows = [(n, f"Some words before. {text} Some words after.") for n, (_, text) in enumerate(common)]
+    rows.append((len(common), f"{common[0][1]} Parts of it: {common[3][1]}"))
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = {(n, licence) for n, (licence, _) in enumerate(common)} | {(len(common), "GPL-2.0"), (len(common), "AGPL-3.0")}
+    assert {(r.doc_id, r.licence) for r in found} == want
+
+
 def test_fingerprints_add_up_in_any_order(spark, odd_docs, no_docs):
     one, two, both = (fingerprints.fingerprint(t) for t in ("first line here now", "second one", "second one\nfirst line here now"))
     assert fingerprints.combine(one, two) == both == fingerprints.fingerprint("first line here now\nsecond one")
