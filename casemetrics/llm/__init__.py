@@ -2,7 +2,7 @@
 
 Each module holds one operator (packing, licence scan, exact search, chat
 formatting, personal data, near-duplicates, page extraction, fingerprints,
-quality, mixing) and a function ``(spark, data_dir)`` that applies it to the
+quality, mixing, lexical search, toxicity, vector codes) and a function ``(spark, data_dir)`` that applies it to the
 matching table of a data folder.
 """
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,5 +58,22 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str) ->
     )
 
 
+def with_group_value(df: DataFrame, keys: list[str], value: Column, name: str, hot_one_in: int = 1_000) -> DataFrame:
+    """Add the aggregate ``value`` of each row's group in column ``name``; nulls form a group.
+
+    Groups with over one in ``hot_one_in`` of all rows are fewer than that, so they are
+    looked up in a broadcast table; the rows of all others are joined by a shuffle.
+    ``df`` is read several times and must not change between reads.
+    """
+    rows = df.count()
+    groups = df.groupBy(*(F.col(k).alias(f"_key_{k}") for k in keys)).agg(value.alias(name), F.count("*").alias("_rows"))
+    groups = stored(groups, "groups")
+    hot = F.col("_rows") * hot_one_in > rows
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys))
+    marked = df.join(F.broadcast(groups.where(hot)), same, "left")
+    rest = marked.where("_rows is null").select(df.columns).join(groups.where(~hot), same)
+    return marked.where("_rows is not null").select(*df.columns, name).union(rest.select(*df.columns, name))
+
+
 def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
