@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemetrics.functions.temporal import parse_clock_ts
 from casemetrics.functions.text import clean_text, norm_lower
 from casemetrics.operators.dedup import keep_first
-from casemetrics.operators.queue import exact_percentiles
+from casemetrics.operators.percentiles import exact_percentiles
 from casemetrics.plans import sqlparts as q
 from casemetrics.plans.exports import current_case_rows
 from casemetrics.sources.tables import read_table

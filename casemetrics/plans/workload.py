@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemetrics.functions.temporal import days_between, ntz_literal, parse_export_ts
 from casemetrics.functions.text import clean_text, na_to_null
 from casemetrics.operators.dedup import distinct_lines
+from casemetrics.operators.percentiles import exact_percentiles
 from casemetrics.plans import sqlparts as q
 from casemetrics.plans.people import filled
 from casemetrics.sources.tables import export_times, read_table
@@ -48,6 +50,42 @@ def case_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle(*(read_table(spark, data_dir, t) for t in ("case_rows", "queue_rows", "resolution_rows")))
 
 
+# A case's possible steps, in the order that counts when two happen at the same time.
+STEPS = (("created", "queue_rows", "create_date"), ("transferred", "queue_rows", "transfer_date"), ("asked", "answer_rows", "raised_at"),
+         ("answered", "answer_rows", "answered_at"), ("resolved", "resolution_rows", "resolved_at"))
+
+
+def process_map(tables: dict[str, DataFrame]) -> DataFrame:
+    """How often cases go directly from one step to another, and how long that takes.
+
+    ``tables`` holds the export tables by name.  The first step of a case comes from
+    'start' and its last one leads to 'end'.
+    """
+    steps = reduce(DataFrame.unionByName, [
+        tables[table].select(filled("case_id").alias("case_id"), parse_export_ts(column).alias("at"), F.lit(place).alias("place"), F.lit(name).alias("step"))
+        for place, (name, table, column) in enumerate(STEPS)])
+    steps = steps.where(F.col("case_id").isNotNull() & F.col("at").isNotNull()).distinct()
+    order = Window.partitionBy("case_id").orderBy("at", "place")
+    moves = steps.withColumns({
+        "came_from": F.coalesce(F.lag("step").over(order), F.lit("start")), "goes_on": F.lead("step").over(order).isNotNull(),
+        "hours": F.timestamp_diff("SECOND", F.lag("at").over(order), F.col("at")) / 3600})
+    entered = F.struct(F.col("came_from").alias("from_event"), F.col("step").alias("to_event"), "hours")
+    ended = F.struct(F.col("step").alias("from_event"), F.lit("end").alias("to_event"), F.lit(None).cast("double").alias("hours"))
+    moves = moves.select("case_id", F.inline(F.when(F.col("goes_on"), F.array(entered)).otherwise(F.array(entered, ended))))
+    pair = ["from_event", "to_event"]
+    counts = (
+        moves.groupBy("case_id", *pair).agg(F.count(F.lit(1)).alias("_times"))
+        .groupBy(*pair).agg(F.sum("_times").alias("transitions"), F.count(F.lit(1)).alias("cases"))
+    )
+    times = exact_percentiles(moves.where(F.col("hours").isNotNull()), pair, "hours", (0.5, 0.9))
+    return counts.join(times, pair, "left").select(*counts.columns, F.col("_p0").alias("median_hours"), F.col("_p1").alias("tp90_hours"))
+
+
+def case_process_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways that cases take from creation to resolution, to find where they get stuck or go in circles."""
+    return process_map({t: read_table(spark, data_dir, t) for t in ("queue_rows", "answer_rows", "resolution_rows")})
+
+
 def forecast(resolutions: DataFrame) -> DataFrame:
     """Resolution lines expected per category next week, and for the newest week as a test.
 
@@ -114,3 +152,20 @@ newest AS (SELECT max(exported_at) AS newest_at FROM weeks)
 SELECT category, 'backtest' AS target, newest_at AS week_at, actual AS actual_lines, past::DOUBLE AS forecast_lines FROM totals, newest
 UNION ALL SELECT category, 'next', newest_at + INTERVAL 7 DAYS, NULL, recent::DOUBLE FROM totals, newest
 """
+
+_STEP_ROWS = "\n  UNION ".join(
+    f"SELECT nullif({q.clean('case_id')}, '') AS case_id, {q.parse_ts(column)} AS happened, {place} AS place, '{name}' AS step FROM {table}"
+    for place, (name, table, column) in enumerate(STEPS))
+
+CASE_PROCESS_MAP_SQL = f"""
+WITH e AS (SELECT *, row_number() OVER w AS n, count(*) OVER (PARTITION BY case_id) AS total FROM (
+  {_STEP_ROWS}) WHERE case_id IS NOT NULL AND happened IS NOT NULL
+  WINDOW w AS (PARTITION BY case_id ORDER BY happened, place)),
+m AS (
+  SELECT b.case_id, coalesce(a.step, 'start') AS from_event, b.step AS to_event, date_diff('second', a.happened, b.happened) / 3600.0 AS hours
+  FROM e b LEFT JOIN e a ON a.case_id = b.case_id AND a.n = b.n - 1
+  UNION ALL SELECT case_id, step, 'end', NULL FROM e WHERE n = total)
+SELECT from_event, to_event, count(*)::BIGINT AS transitions, count(DISTINCT case_id)::BIGINT AS cases,
+       quantile_cont(hours, 0.5)::DOUBLE AS median_hours, quantile_cont(hours, 0.9)::DOUBLE AS tp90_hours
+FROM m GROUP BY ALL
+"""

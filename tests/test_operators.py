@@ -148,7 +148,7 @@ def test_queue_statistics_and_histogram(spark):
 def test_exact_percentiles_match_numpy(spark):
     import numpy as np
 
-    from casemetrics.operators.queue import exact_percentiles
+    from casemetrics.operators.percentiles import exact_percentiles
 
     rng = np.random.default_rng(7)
     # made up for the test: one group with a hot value (a third of rows), one spread out, one tiny
@@ -164,11 +164,31 @@ def test_exact_percentiles_match_numpy(spark):
             assert abs(got[name][f"_p{i}"] - np.percentile(data, p * 100)) < 1e-9, (name, p)
 
 
+def test_percentiles_of_a_large_group_sort_few_values(spark):
+    import numpy as np
+
+    from casemetrics.operators.percentiles import exact_percentiles, near_ranks
+
+    n = 3_000_000
+    spread = ((F.col("id") * 2_654_435_761) % 4_294_967_291 - 10**9) / 1_000  # all different
+    df = spark.range(n).select(F.when(F.col("id") >= 0, F.lit(None).cast("string")).alias("g"), spread.alias("value"))
+    df = df.union(spark.range(1_000).selectExpr("'same'", "7.5D"))
+    data = ((np.arange(n, dtype=np.int64) * 2_654_435_761) % 4_294_967_291 - 10**9) / 1_000
+    wanted = (0.0, 0.5, 0.99, 1.0)
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "value", wanted).collect()}
+    for i, p in enumerate(wanted):
+        assert abs(got[None][f"_p{i}"] - np.percentile(data, p * 100)) < 1e-6
+        assert got["same"][f"_p{i}"] == 7.5
+    assert near_ranks(df, ["g"], "value", wanted).count() < n / 500
+
+
 def test_age_histogram_counts_very_long_ages(spark):
     from casemetrics.config import default_queue_views
     from casemetrics.operators.queue import age_histogram
 
     view = default_queue_views()[0].name
-    df = spark.createDataFrame([(view, "12345678901234567890"), (view, "7"), (view, None)], "view string, in_review string")
-    rows = [r for r in age_histogram(df).collect() if r["view"] == view]
-    assert sorted(r["line_count"] for r in rows) == [1, 1, 1, 3]
+    ages = ["12345678901234567890", " 123456789012345678901234.5", ".5", "+17", "-3", None]
+    df = spark.createDataFrame([(view, age) for age in ages], "view string, in_review string")
+    rows = {r["age_group"]: r["line_count"] for r in age_histogram(df).collect() if r["view"] == view}
+    assert rows == {"<0 or (blank)": 2, "0-10": 1, "10-20": 1, "12345678901234567890-12345678901234567900": 1,
+                    "123456789012345678901230-123456789012345678901240": 1, "Grand Total": 6}

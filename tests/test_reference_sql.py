@@ -61,6 +61,7 @@ PAIRS = [
     (people.resolver_answer_times, people.RESOLVER_ANSWER_TIMES_SQL),
     (people.invalid_request_outliers, people.INVALID_REQUEST_OUTLIERS_SQL),
     (workload.case_lifecycle, workload.CASE_LIFECYCLE_SQL),
+    (workload.case_process_map, workload.CASE_PROCESS_MAP_SQL),
     (workload.weekly_workload_forecast, workload.WEEKLY_WORKLOAD_FORECAST_SQL),
     (streams.stream_line_dedup, streams.STREAM_LINE_DEDUP_SQL),
     (streams.stream_case_history_upsert, streams.STREAM_CASE_HISTORY_UPSERT_SQL),
