@@ -21,11 +21,11 @@ def numeric_cell(c: Column | str) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
-def rate(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator with 0/0 = 0 and positive/0 = +Infinity."""
+def rate(numerator: Column, denominator: Column, on_zero: float | None = float("inf")) -> Column:
+    """numerator / denominator with 0/0 = 0; a positive number over 0 gives ``on_zero``, null if that is None."""
     num = numerator.cast("double")
     return (
-        F.when(denominator == 0, F.when(num == 0, F.lit(0.0)).otherwise(F.lit(float("inf"))))
+        F.when(denominator == 0, F.when(num == 0, F.lit(0.0)).otherwise(F.lit(on_zero).cast("double")))
         .otherwise(num / denominator.cast("double"))
     )
 

@@ -26,12 +26,13 @@ def rate_table(
     case_invalid: Column,
     name: str,
     by: Sequence[str] = (),
+    on_zero: float | None = float("inf"),
 ) -> DataFrame:
     """One row per non-null key of either side, with counts and rounded rates.
 
     Returns ``by..., name, resolve_count, case_count, invalid_case_count,
     case_rate, invalid_rate``; rates are rounded half-even to 4 places,
-    0/0 gives 0 and a positive count over 0 gives +Infinity.
+    0/0 gives 0 and a positive count over 0 gives ``on_zero``.
     """
     r = resolutions.select(
         *by, resolution_key.alias(name),
@@ -52,12 +53,12 @@ def rate_table(
             F.sum("_i").cast("bigint").alias("invalid_case_count"),
         )
     )
-    return add_rates(counts)
+    return add_rates(counts, on_zero)
 
 
-def add_rates(counts: DataFrame) -> DataFrame:
+def add_rates(counts: DataFrame, on_zero: float | None = float("inf")) -> DataFrame:
     """Append case_rate and invalid_rate to a table of the three counts."""
     return counts.withColumns({
-        "case_rate": round_half_even(rate(F.col("case_count"), F.col("resolve_count"))),
-        "invalid_rate": round_half_even(rate(F.col("invalid_case_count"), F.col("case_count"))),
+        "case_rate": round_half_even(rate(F.col("case_count"), F.col("resolve_count"), on_zero)),
+        "invalid_rate": round_half_even(rate(F.col("invalid_case_count"), F.col("case_count"), on_zero)),
     })

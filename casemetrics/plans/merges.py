@@ -13,7 +13,7 @@ from casemetrics.operators.merge import StoredVersions, merge_state
 from casemetrics.plans import sqlparts as q
 from casemetrics.session import state_root
 from casemetrics.sources import storage
-from casemetrics.sources.tables import export_times, read_table
+from casemetrics.sources.tables import export_inputs, read_table
 
 CASE_VALUES = ("requester", "resolver", "gap", "site", "advisor_comments")
 RESOLUTION_VALUES = ("supervisor", "category", "resolution_code")
@@ -75,18 +75,22 @@ def merge_exports(
     merge,
     exports_per_run: int | None = None,
 ) -> DataFrame:
-    """Apply every export not yet merged to the stored state; return the state."""
+    """Apply every export that is new or has gained files to the stored state; return the state.
+
+    Applying an export again changes nothing but for its new lines.
+    """
     store = StoredVersions(spark, root)
     cur = store.current()
-    merged = set(cur["exports"]) if cur else set()
-    todo = [e for e in export_times(table) if _key(e) not in merged]
+    merged = dict(cur["exports"]) if cur else {}
+    inputs = export_inputs(table)
+    todo = [e for e, digest in inputs.items() if merged.get(_key(e)) != digest]
     step = exports_per_run or max(len(todo), 1)
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
         state = store.read()
         new = merge(state, table.where(F.col("exported_at").isin(*ntz_literals(chunk))))
-        merged |= {_key(e) for e in chunk}
-        store.commit(new, {"exports": sorted(merged)})
+        merged |= {_key(e): inputs[e] for e in chunk}
+        store.commit(new, {"exports": merged})
     state = store.read()
     return state if state is not None else merge(None, table.where(F.lit(False)))
 

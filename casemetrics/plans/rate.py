@@ -50,16 +50,20 @@ def enriched_cases(cases: DataFrame, resolutions: DataFrame, by: Sequence[str] =
     return enrich(cases, resolutions, ignore_case=False, by=by)
 
 
-def category_rates(cases: DataFrame, resolutions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def category_rates(
+    cases: DataFrame, resolutions: DataFrame, by: Sequence[str] = (), on_zero: float | None = float("inf")
+) -> DataFrame:
     e = enriched_cases(cases, resolutions, by)
     return rate_table(
-        resolutions, F.col("category"), e, F.col("enriched_category"), is_invalid_exact(), "category", by
+        resolutions, F.col("category"), e, F.col("enriched_category"), is_invalid_exact(), "category", by, on_zero
     )
 
 
-def manager_rate_table(cases: DataFrame, resolutions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def manager_rate_table(
+    cases: DataFrame, resolutions: DataFrame, by: Sequence[str] = (), on_zero: float | None = float("inf")
+) -> DataFrame:
     return rate_table(
-        resolutions, F.col("supervisor"), cases, F.col("requester_supervisor"), is_invalid_exact(), "manager", by
+        resolutions, F.col("supervisor"), cases, F.col("requester_supervisor"), is_invalid_exact(), "manager", by, on_zero
     )
 
 
@@ -100,10 +104,13 @@ def enrich_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case and invalid rates per category on the newest exports."""
+def rate_report(spark: SparkSession, data_dir: str, on_zero: float | None = float("inf")) -> DataFrame:
+    """Case and invalid rates per category on the newest exports.
+
+    ``on_zero`` is the rate of cases without resolutions: infinite, or null if None.
+    """
     cases, res = latest_rate_inputs(spark, data_dir)
-    return category_rates(cases, res)
+    return category_rates(cases, res, on_zero=on_zero)
 
 
 def manager_rates(spark: SparkSession, data_dir: str) -> DataFrame:

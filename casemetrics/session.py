@@ -38,7 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 STATE_DIR_KEY = "casemetrics.stateDir"
 # Raised when stored tables, histories or streams change their layout or meaning.
-STATE_FORMAT = 3
+STATE_FORMAT = 4
 
 
 def state_root(spark: SparkSession) -> str:

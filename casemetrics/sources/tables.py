@@ -8,6 +8,7 @@ export stacked together; ``exported_at`` names the export and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,3 +65,22 @@ def export_times(*dfs: DataFrame) -> list[dt.datetime]:
     for p in parts[1:]:
         union = union.unionByName(p)
     return sorted(r[0] for r in union.distinct().collect() if r[0] is not None)
+
+
+def export_inputs(*tables: DataFrame, shared: Sequence[DataFrame] = ()) -> dict[dt.datetime, str]:
+    """Every weekly export of some tables with a digest of the files that hold its lines.
+
+    The digest changes when a file with lines of that export is added or replaced, or any
+    file of the ``shared`` tables, which concern all exports.  Tables must come straight
+    from files; of their columns only ``exported_at`` is read.
+    """
+    def files(table: DataFrame, number: int, *columns: str) -> DataFrame:
+        file = [f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")]
+        return table.select(*columns, F.xxhash64(F.lit(number), *file).cast("decimal(38,0)").alias("_file")).distinct()
+
+    found = files(tables[0], 0, "exported_at")
+    for number, table in enumerate(tables[1:], 1):
+        found = found.unionByName(files(table, number, "exported_at"))
+    common = [str(files(table, number).agg(F.sum("_file")).first()[0]) for number, table in enumerate(shared)]
+    digests = found.where(F.col("exported_at").isNotNull()).groupBy("exported_at").agg(F.sum("_file")).collect()  # one row per week
+    return {at: "/".join([str(digest), *common]) for at, digest in sorted(digests)}

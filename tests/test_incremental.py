@@ -46,9 +46,9 @@ def test_history_ignores_a_batch_without_manifest(spark, sf_small):
     store = ExportHistory(spark, store_root)
     part = comments.label_counts(comments.labelled(select_export(cases, exports[0])), ("exported_at",))
     part.withColumn("export_key", F.lit("x")).write.partitionBy("export_key").parquet(f"{store_root}/batch-stopped")
-    assert store.done() == set()
-    store.append(part, exports[:1])
-    assert len(store.done()) == 1
+    assert store.done() == {}
+    store.append(part, {exports[0]: "files"})
+    assert list(store.done().values()) == ["files"]
     assert os.path.isdir(root)
 
 
@@ -92,6 +92,48 @@ def test_resolution_merge_stepwise_equals_all_at_once(spark, sf_small):
     assert stepwise == all_at_once
 
 
+def _land_late_files(spark, source, tables, late, run):
+    """Write ``tables`` without the ``late`` lines, call ``run``, then let these arrive as files of their own."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = {t: read_table(spark, source, t) for t in tables}
+    for name, df in lines.items():
+        df.where(~late).write.parquet(f"{folder}/{name}.parquet")
+    run(folder)
+    for name, df in lines.items():
+        df.where(late).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_late_files_correct_only_their_exports(spark, sf_small):
+    _fresh_checkpoint(spark)
+    exports = export_times(read_table(spark, sf_small, "case_rows"))
+    late = F.col("exported_at").isin(*ntz_literals(exports[2:4])) & (F.col("line_no") % 5 == 0)
+    first = {}
+    folder = _land_late_files(spark, sf_small, ("case_rows", "resolution_rows"), late,
+                              lambda folder: first.update(rows=_rows(history.rate_history(spark, folder, exports_per_run=6))))
+    current = history.rate_history(spark, folder)
+    assert _rows(current) == _rows(history.rate_history(spark, sf_small))
+    assert _rows(history.rate_history(spark, folder, first=True)) == first["rows"]
+
+    from casemetrics.session import state_root
+    from casemetrics.sources import storage
+
+    store = ExportHistory(spark, f"{state_root(spark)}/rate_history/{storage.dataset_id(folder)}")
+    assert sorted(len(e["exports"]) for e in store._entries()) == sorted([2, 6, 6, len(exports) - 12])
+    store.compact()  # keeps the corrected exports' batches
+    assert len(store._entries()) < 4 and _rows(history.rate_history(spark, folder)) == _rows(current)
+    corrected = history.rate_corrections(spark, folder).where("corrected").select("exported_at").distinct().collect()
+    assert {r[0] for r in corrected} == set(exports[2:4])
+
+
+def test_merges_take_late_lines(spark, sf_small):
+    _fresh_checkpoint(spark)
+    late = F.col("line_no") % 7 == 0
+    for table, merge in (("case_rows", merges.case_history_merge), ("resolution_rows", merges.resolution_history_merge)):
+        folder = _land_late_files(spark, sf_small, [table], late, lambda folder: merge(spark, folder, exports_per_run=9).count())
+        assert _rows(merge(spark, folder)) == _rows(merge(spark, sf_small))
+
+
 def _land(spark, cases, exports, folder):
     """Drop one Parquet file per export into the landing folder, oldest first."""
     for e in exports:
