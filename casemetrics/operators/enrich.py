@@ -10,7 +10,8 @@ rules exist:
   nothing matched (a matched null category stays null).
 
 Null key parts match each other.  The resolution side is reduced to one row
-per key before the join, so the join never multiplies case rows.
+per key before the join, so the join never multiplies case rows; reports that
+share a resolution export can hand in the reduced rows.
 """
 
 from __future__ import annotations
@@ -23,8 +24,13 @@ from pyspark.sql import functions as F
 from casemetrics.operators.dedup import keep_first
 
 
-def _key(c: str, ignore_case: bool) -> Column:
-    return F.lower(F.col(c)) if ignore_case else F.col(c)
+LOOKUP_KEYS = ("_rk_case", "_rk_person")
+
+
+def _key(c: str, ignore_case: bool = False) -> Column:
+    """A key part as text that is never null: empty for null, else ``=`` and the value."""
+    value = F.lower(F.col(c)) if ignore_case else F.col(c)
+    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
 
 
 def first_resolutions(
@@ -39,7 +45,7 @@ def first_resolutions(
     """One row per (case, person) key: the category of its first line."""
     res = resolutions.select(
         *by,
-        F.col(case_col).alias("_rk_case"),
+        _key(case_col).alias("_rk_case"),
         _key(person_col, ignore_case).alias("_rk_person"),
         F.col(category_col).alias("_r_category"),
         "source_file",
@@ -50,8 +56,9 @@ def first_resolutions(
 
 def enrich(
     cases: DataFrame,
-    resolutions: DataFrame,
+    resolutions: DataFrame | None,
     *,
+    first: DataFrame | None = None,
     ignore_case: bool = False,
     case_col: str = "case_id",
     requester_col: str = "requester",
@@ -63,18 +70,21 @@ def enrich(
     """Case rows plus ``matched``, ``cross_check`` and ``enriched_category``.
 
     ``by`` names columns (such as ``exported_at``) that scope the lookup:
-    a case row only matches resolutions with equal values in them.
+    a case row only matches resolutions with equal values in them.  ``first`` can
+    give the result of ``first_resolutions`` for the same rule instead of ``resolutions``.
     """
-    first = first_resolutions(
-        resolutions, ignore_case=ignore_case, case_col=case_col, person_col=person_col,
-        category_col=category_col, by=by,
-    ).withColumn("_r_hit", F.lit(True))
+    if first is None:
+        first = first_resolutions(
+            resolutions, ignore_case=ignore_case, case_col=case_col, person_col=person_col,
+            category_col=category_col, by=by,
+        )
+    first = first.withColumn("_r_hit", F.lit(True))
     first = first.select(*[F.col(b).alias(f"_rb_{b}") for b in by], "_rk_case", "_rk_person", "_r_category", "_r_hit")
     left = cases.withColumns({
-        "_ck_case": F.col(case_col),
+        "_ck_case": _key(case_col),
         "_ck_person": _key(requester_col, ignore_case),
     })
-    cond = [left["_ck_case"].eqNullSafe(first["_rk_case"]), left["_ck_person"].eqNullSafe(first["_rk_person"])]
+    cond = [left["_ck_case"] == first["_rk_case"], left["_ck_person"] == first["_rk_person"]]
     cond += [left[b] == first[f"_rb_{b}"] for b in by]
     joined = left.join(first, cond, "left")
     matched = F.coalesce(F.col("_r_hit"), F.lit(False))

@@ -27,16 +27,18 @@ def rate_table(
     name: str,
     by: Sequence[str] = (),
     on_zero: float | None = float("inf"),
+    resolution_lines: str | None = None,
 ) -> DataFrame:
     """One row per non-null key of either side, with counts and rounded rates.
 
+    A row of ``resolutions`` counts once, or as often as its column ``resolution_lines`` says.
     Returns ``by..., name, resolve_count, case_count, invalid_case_count,
     case_rate, invalid_rate``; rates are rounded half-even to 4 places,
     0/0 gives 0 and a positive count over 0 gives ``on_zero``.
     """
     r = resolutions.select(
         *by, resolution_key.alias(name),
-        F.lit(1).alias("_r"), F.lit(0).alias("_c"), F.lit(0).alias("_i"),
+        (F.col(resolution_lines) if resolution_lines else F.lit(1)).alias("_r"), F.lit(0).alias("_c"), F.lit(0).alias("_i"),
     )
     c = cases.select(
         *by, case_key.alias(name),

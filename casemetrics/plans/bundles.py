@@ -6,22 +6,25 @@ run the current report.  Readers take the newest manifest, so a new run
 replaces the previous report atomically and a failed run changes nothing.
 Old runs are left in place for the owner's retention policy.
 
+Detail tables are written first, each in one pass over its input, and the
+summary tables are derived from the written files.  So nothing is kept in
+executors that could be lost with them.  The rows of every table are counted
+while it is written, logged, and kept in the manifest.
+
 Aggregated tables are written in presentation order (keys ascending,
 totals last, views and metrics in configured order); detail tables keep
 their natural order, since sorting them would be a global sort.
-
-Intermediate tables shared by several outputs (enriched cases, labelled
-comments, queue view rows) are persisted for the duration of the writes
-and released afterwards; a lost executor only means recomputing its blocks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
+from collections.abc import Callable
+from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemetrics.config import COMMENT_LABELS, QUEUE_METRICS, default_queue_views
@@ -33,22 +36,29 @@ from casemetrics.sources import storage
 from casemetrics.sources.tables import latest_export, latest_export_time, read_table
 
 
-def write_bundle(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
-                 shared: list[DataFrame] = ()) -> dict:
-    """Write every table under a new run folder, then make that run current."""
-    runs = [n for n in storage.list_names(spark, f"{out_dir.rstrip('/')}/_current") if n.endswith(".json")]
+log = logging.getLogger(__name__)
+Summaries = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
+
+
+def write_counted(df: DataFrame, path: str, **counts: Column) -> dict[str, int]:
+    """Write a table and return its number of ``rows`` and further ``counts``, taken in the same pass."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in counts.items()]).write.parquet(path)
+    log.info("%s: %s", path, seen.get)
+    return dict(seen.get)
+
+
+def write_bundle(spark: SparkSession, details: dict[str, DataFrame], summaries: Summaries, out_dir: str) -> dict:
+    """Write the details and what ``summaries`` makes of them under a new run folder, then make that run current."""
+    out_dir = out_dir.rstrip("/")
+    runs = [n for n in storage.list_names(spark, f"{out_dir}/_current") if n.endswith(".json")]
     version = f"run-{int(max(runs)[4:-5]) + 1 if runs else 1:010d}"
     run = f"{version}-{uuid.uuid4().hex[:8]}"
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in tables.items():
-            df.write.parquet(f"{out_dir.rstrip('/')}/{run}/{name}")
-    finally:
-        for df in shared:
-            df.unpersist()
-    entry = {"run": run, "tables": sorted(tables)}
-    storage.write_json(spark, f"{out_dir.rstrip('/')}/_current/{version}.json", entry)
+    rows = {name: write_counted(df, f"{out_dir}/{run}/{name}")["rows"] for name, df in details.items()}
+    written = {name: spark.read.schema(df.schema).parquet(f"{out_dir}/{run}/{name}") for name, df in details.items()}
+    rows |= {name: write_counted(df, f"{out_dir}/{run}/{name}")["rows"] for name, df in summaries(written).items()}
+    entry = {"run": run, "tables": sorted(rows), "rows": rows}
+    storage.write_json(spark, f"{out_dir}/_current/{version}.json", entry)
     return entry
 
 
@@ -61,102 +71,89 @@ def read_bundle(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {t: spark.read.parquet(f"{out_dir.rstrip('/')}/{entry['run']}/{t}") for t in entry["tables"]}
 
 
-def rate_report_tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-    cases, res = rate.latest_rate_inputs(spark, data_dir)
-    enriched = rate.enriched_cases(cases, res)
-    coverage = enriched.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count("cross_check").alias("matched_rows"),
-        F.count_if(F.col("cross_check").isNull()).alias("fallback_rows"),
-    )
-    tables = {
-        "source_data": enriched.drop("matched"),
-        "category_rates": rate.category_rates(cases, res).orderBy("category"),
-        "manager_rates": rate.manager_rate_table(cases, res).orderBy("manager"),
-        "coverage": coverage,
+def write_rate_report(spark: SparkSession, data_dir: str, out_dir: str, on_zero: float | None = float("inf")) -> dict:
+    """Category and manager rates with the enriched cases; ``on_zero`` is the rate of cases without resolutions."""
+    res = rate.latest_rate_resolutions(spark, data_dir)
+    details = {
+        "source_data": rate.latest_enriched_cases(spark, data_dir).drop("matched"),
+        "resolution_counts": res.groupBy("category", "supervisor").agg(F.count(F.lit(1)).alias("lines")),
     }
-    return tables, [enriched]
+
+    def summaries(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        cases, counts = written["source_data"], written["resolution_counts"]
+        matched = F.count("cross_check")
+        return {
+            "category_rates": rate.enriched_category_rates(cases, counts, on_zero=on_zero, resolution_lines="lines").orderBy("category"),
+            "manager_rates": rate.manager_rate_table(cases, counts, on_zero=on_zero, resolution_lines="lines").orderBy("manager"),
+            "coverage": cases.agg(F.count(F.lit(1)).alias("total_rows"), matched.alias("matched_rows"),
+                                  (F.count(F.lit(1)) - matched).alias("fallback_rows")),
+        }
+
+    return write_bundle(spark, details, summaries, out_dir)
 
 
-def weekly_scorecard_tables(spark: SparkSession, data_dir: str, as_of: dt.date | None = None):
+def write_weekly_scorecard(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> dict:
+    """The associate scorecard with the cases and resolutions it counts."""
     if as_of is None:
         newest = latest_export_time(read_table(spark, data_dir, "resolution_rows"))
         as_of = newest.date() if newest else dt.date.today()
     cases, res = weekly.latest_weekly_inputs(spark, data_dir)
-    regional = weekly.regional_case_rows(weekly.enriched_ignore_case(cases, res))
-    invalid = weekly.invalid_case_rows(regional)
-    eligible = weekly.eligible_resolution_rows(res)
-    card = weekly.scorecard(cases, res, F.lit(weekly.previous_week(as_of)))
-    tables = {
-        "regional_cases": regional,
-        "invalid_cases": invalid,
-        "case_counts": weekly.per_person_counts(regional, "requester", "case_count").orderBy("associate"),
-        "invalid_counts": weekly.per_person_counts(invalid, "requester", "invalid_case_count").orderBy("associate"),
-        "eligible_resolutions": eligible,
-        "resolve_counts": weekly.per_person_counts(eligible, "associate", "resolve_count").orderBy("associate"),
-        "scorecard": weekly.scorecard_constants(card).orderBy("associate"),
-    }
-    return tables, [regional]
-
-
-def queue_report_tables(spark: SparkSession, data_dir: str):
-    rows = view_rows(latest_export(read_table(spark, data_dir, "queue_rows")))
-    views = F.array(*[F.lit(v.name) for v in default_queue_views()])
-    metrics = F.array(*[F.lit(label) for _, label in QUEUE_METRICS])
-    view_order = F.array_position(views, F.col("view"))
-    metric_order = F.array_position(metrics, F.col("metric"))
-    tables = {
-        "view_rows": rows,
-        "view_stats": view_stats(rows).orderBy(view_order, metric_order),
-        "view_lag": view_lag(rows).orderBy(view_order),
-        "age_histogram": age_histogram(rows).orderBy(view_order, "position"),
-    }
-    return tables, [rows]
-
-
-def comment_report_tables(spark: SparkSession, data_dir: str):
-    rows = comments.grouped_labels(
-        latest_export(read_table(spark, data_dir, "case_rows")),
-        latest_export(read_table(spark, data_dir, "resolution_rows")),
-        read_table(spark, data_dir, "category_groups"),
-    )
-    case_cols = [c for c in read_table(spark, data_dir, "case_rows").columns]
-    ordered = []
-    for c in case_cols:
-        ordered.append(c)
-        if c == "advisor_comments":
-            ordered.append("cleaned_comments")
-    tables = {
-        "cleaned_data": rows.select(*ordered, "cross_check", "enriched_category", "category_group"),
-        "label_counts": comments.label_counts(rows).orderBy("cleaned_comments"),
-        "by_resolver": count_pivot(rows, "resolver", "cleaned_comments", COMMENT_LABELS, "_case_id").orderBy("resolver"),
-        "by_skip_level": count_pivot(rows, "skip_manager", "cleaned_comments", COMMENT_LABELS, "_case_id", True)
-        .orderBy("is_total", "skip_manager"),
-        "by_manager": count_pivot(rows, "requester_supervisor", "cleaned_comments", COMMENT_LABELS, "_case_id", True)
-        .orderBy("is_total", "requester_supervisor"),
-        "by_category": comments.breakdown(rows).orderBy("position"),
+    details = {
+        "regional_cases": weekly.regional_case_rows(weekly.latest_enriched_ignore_case(spark, data_dir)),
+        "eligible_resolutions": weekly.eligible_resolution_rows(res),
     }
-    return tables, [rows]
 
+    def summaries(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        regional, eligible = written["regional_cases"], written["eligible_resolutions"]
+        invalid = weekly.invalid_case_rows(regional)
+        card = weekly.scorecard_of(regional, eligible, weekly.requester_sites(cases), F.lit(weekly.previous_week(as_of)))
+        return {
+            "invalid_cases": invalid,
+            "case_counts": weekly.per_person_counts(regional, "requester", "case_count").orderBy("associate"),
+            "invalid_counts": weekly.per_person_counts(invalid, "requester", "invalid_case_count").orderBy("associate"),
+            "resolve_counts": weekly.per_person_counts(eligible, "associate", "resolve_count").orderBy("associate"),
+            "scorecard": weekly.scorecard_constants(card).orderBy("associate"),
+        }
 
-def write_rate_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    tables, shared = rate_report_tables(spark, data_dir)
-    return write_bundle(spark, tables, out_dir, shared)
+    return write_bundle(spark, details, summaries, out_dir)
 
 
-def write_weekly_scorecard(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> dict:
-    tables, shared = weekly_scorecard_tables(spark, data_dir, as_of)
-    return write_bundle(spark, tables, out_dir, shared)
+def write_queue_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """The queue views' lines, statistics, lag and age histogram."""
+    views = F.array(*[F.lit(v.name) for v in default_queue_views()])
+    metrics = F.array(*[F.lit(label) for _, label in QUEUE_METRICS])
+    view_order, metric_order = F.array_position(views, F.col("view")), F.array_position(metrics, F.col("metric"))
 
+    def summaries(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        rows = written["view_rows"]
+        return {
+            "view_stats": view_stats(rows).orderBy(view_order, metric_order),
+            "view_lag": view_lag(rows).orderBy(view_order),
+            "age_histogram": age_histogram(rows).orderBy(view_order, "position"),
+        }
 
-def write_queue_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    tables, shared = queue_report_tables(spark, data_dir)
-    return write_bundle(spark, tables, out_dir, shared)
+    return write_bundle(spark, {"view_rows": view_rows(latest_export(read_table(spark, data_dir, "queue_rows")))}, summaries, out_dir)
 
 
 def write_comment_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    tables, shared = comment_report_tables(spark, data_dir)
-    return write_bundle(spark, tables, out_dir, shared)
+    """The labelled comments with their counts, pivots and breakdown by category group."""
+    columns = read_table(spark, data_dir, "case_rows").columns
+    after = columns.index("advisor_comments") + 1
+    rows = comments.latest_grouped_labels(spark, data_dir)
+    details = {"cleaned_data": rows.select(*columns[:after], "cleaned_comments", *columns[after:], "cross_check", "enriched_category", "category_group")}
+
+    def summaries(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        rows = written["cleaned_data"].withColumn("_case_id", F.col("case_id"))
+        pivot = partial(count_pivot, rows, label_col="cleaned_comments", labels=COMMENT_LABELS, count_col="_case_id")
+        return {
+            "label_counts": comments.label_counts(rows).orderBy("cleaned_comments"),
+            "by_resolver": pivot("resolver").orderBy("resolver"),
+            "by_skip_level": pivot("skip_manager", total_row=True).orderBy("is_total", "skip_manager"),
+            "by_manager": pivot("requester_supervisor", total_row=True).orderBy("is_total", "requester_supervisor"),
+            "by_category": comments.breakdown(rows).orderBy("position"),
+        }
+
+    return write_bundle(spark, details, summaries, out_dir)
 
 
 def _published(spark: SparkSession, data_dir: str, name: str, write, table: str) -> DataFrame:

@@ -18,7 +18,9 @@ from casemetrics.functions.text import WORD_CLASS, collapse_hashes, na_to_null,
 from casemetrics.operators.pivots import contribution_breakdown, count_pivot
 from casemetrics.operators.tagging import label_comments, normalized_comment
 from casemetrics.plans import sqlparts as q
-from casemetrics.plans.rate import enriched_cases, group_lookup, map_groups, rate_inputs
+from casemetrics.plans.cleaning import rate_cases, rate_resolutions
+from casemetrics.plans.lookups import latest_first_resolutions
+from casemetrics.plans.rate import enriched_cases, group_lookup, map_groups
 from casemetrics.sources.tables import latest_export, read_table
 
 
@@ -37,11 +39,17 @@ def label_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def grouped_labels(cases: DataFrame, resolutions: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Labelled case rows with the category group of their exact enrichment."""
-    c, r = rate_inputs(cases, resolutions)
-    e = enriched_cases(labelled(c), r, by)
+    e = enriched_cases(labelled(rate_cases(cases)), rate_resolutions(resolutions), by)
     return map_groups(e, "enriched_category", group_lookup(groups), out="category_group")
 
 
+def latest_grouped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the newest exports, from the stored first resolutions."""
+    cases = labelled(rate_cases(latest_export(read_table(spark, data_dir, "case_rows"))))
+    e = enriched_cases(cases, None, first=latest_first_resolutions(spark, data_dir))
+    return map_groups(e, "enriched_category", group_lookup(read_table(spark, data_dir, "category_groups")), out="category_group")
+
+
 def breakdown(rows: DataFrame, by: Sequence[str] = (), scopes: DataFrame | None = None) -> DataFrame:
     return contribution_breakdown(
         rows, "category_group", "cleaned_comments", CATEGORY_GROUPS, COMMENT_LABELS, by, scopes
@@ -96,12 +104,7 @@ def skip_level_tag_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40-row tag-by-category-group breakdown of the newest exports."""
-    rows = grouped_labels(
-        latest_export(read_table(spark, data_dir, "case_rows")),
-        latest_export(read_table(spark, data_dir, "resolution_rows")),
-        read_table(spark, data_dir, "category_groups"),
-    )
-    return breakdown(rows)
+    return breakdown(latest_grouped_labels(spark, data_dir))
 
 
 def manager_tag_rates(spark: SparkSession, data_dir: str) -> DataFrame:

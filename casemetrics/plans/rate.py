@@ -18,18 +18,19 @@ from casemetrics.operators.dedup import keep_first
 from casemetrics.operators.enrich import enrich
 from casemetrics.operators.rates import add_rates, rate_table
 from casemetrics.plans import sqlparts as q
-from casemetrics.sources.tables import latest_export, null_na_cells, read_table
+from casemetrics.plans.cleaning import rate_cases, rate_resolutions
+from casemetrics.plans.lookups import latest_first_resolutions
+from casemetrics.sources.tables import latest_export, read_table
 
 
 # ---------------------------------------------------------------- inputs
 
 def rate_inputs(cases: DataFrame, resolutions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """NA texts to null; only the join keys are trimmed."""
-    cases = null_na_cells(cases).withColumns({"case_id": ustrip("case_id"), "requester": ustrip("requester")})
-    resolutions = null_na_cells(resolutions).withColumns(
-        {"case_id": ustrip("case_id"), "associate": ustrip("associate")}
-    )
-    return cases, resolutions
+    return rate_cases(cases), rate_resolutions(resolutions)
+
+
+def latest_rate_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rate_resolutions(latest_export(read_table(spark, data_dir, "resolution_rows")))
 
 
 def latest_rate_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -46,24 +47,39 @@ def is_invalid_exact(gap: str = "gap", invalid: str = INVALID_GAP):
 
 # ---------------------------------------------------------------- operators over cleaned inputs
 
-def enriched_cases(cases: DataFrame, resolutions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return enrich(cases, resolutions, ignore_case=False, by=by)
+def enriched_cases(
+    cases: DataFrame, resolutions: DataFrame | None, by: Sequence[str] = (), first: DataFrame | None = None
+) -> DataFrame:
+    return enrich(cases, resolutions, ignore_case=False, by=by, first=first)
+
+
+def latest_enriched_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest case rows with their categories from the stored first resolutions."""
+    cases = rate_cases(latest_export(read_table(spark, data_dir, "case_rows")))
+    return enriched_cases(cases, None, first=latest_first_resolutions(spark, data_dir))
 
 
 def category_rates(
     cases: DataFrame, resolutions: DataFrame, by: Sequence[str] = (), on_zero: float | None = float("inf")
 ) -> DataFrame:
-    e = enriched_cases(cases, resolutions, by)
+    return enriched_category_rates(enriched_cases(cases, resolutions, by), resolutions, by, on_zero)
+
+
+def enriched_category_rates(
+    e: DataFrame, resolutions: DataFrame, by: Sequence[str] = (), on_zero: float | None = float("inf"),
+    resolution_lines: str | None = None,
+) -> DataFrame:
     return rate_table(
-        resolutions, F.col("category"), e, F.col("enriched_category"), is_invalid_exact(), "category", by, on_zero
+        resolutions, F.col("category"), e, F.col("enriched_category"), is_invalid_exact(), "category", by, on_zero, resolution_lines
     )
 
 
 def manager_rate_table(
-    cases: DataFrame, resolutions: DataFrame, by: Sequence[str] = (), on_zero: float | None = float("inf")
+    cases: DataFrame, resolutions: DataFrame, by: Sequence[str] = (), on_zero: float | None = float("inf"),
+    resolution_lines: str | None = None,
 ) -> DataFrame:
     return rate_table(
-        resolutions, F.col("supervisor"), cases, F.col("requester_supervisor"), is_invalid_exact(), "manager", by, on_zero
+        resolutions, F.col("supervisor"), cases, F.col("requester_supervisor"), is_invalid_exact(), "manager", by, on_zero, resolution_lines
     )
 
 
@@ -98,8 +114,7 @@ def keep_first_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every newest case row with its exact-match resolution category."""
-    cases, res = latest_rate_inputs(spark, data_dir)
-    return enriched_cases(cases, res).select(
+    return latest_enriched_cases(spark, data_dir).select(
         "source_file", "line_no", "case_id", "requester", "matched", "cross_check", "enriched_category"
     )
 
@@ -109,8 +124,7 @@ def rate_report(spark: SparkSession, data_dir: str, on_zero: float | None = floa
 
     ``on_zero`` is the rate of cases without resolutions: infinite, or null if None.
     """
-    cases, res = latest_rate_inputs(spark, data_dir)
-    return category_rates(cases, res, on_zero=on_zero)
+    return enriched_category_rates(latest_enriched_cases(spark, data_dir), latest_rate_resolutions(spark, data_dir), on_zero=on_zero)
 
 
 def manager_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +136,8 @@ def manager_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many newest case rows the exact enrichment matched, and report sizes."""
     cases, res = latest_rate_inputs(spark, data_dir)
-    e = enriched_cases(cases, res)
-    cats = category_rates(cases, res).select(F.count(F.lit(1))).scalar()
+    e = latest_enriched_cases(spark, data_dir)
+    cats = enriched_category_rates(e, res).select(F.count(F.lit(1))).scalar()
     mgrs = manager_rate_table(cases, res).select(F.count(F.lit(1))).scalar()
     return e.agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -135,8 +149,7 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requester skills that newest case rows fell back to, by how they failed to match."""
-    cases, res = latest_rate_inputs(spark, data_dir)
-    e = enriched_cases(cases, res).where(F.col("cross_check").isNull())
+    e = latest_enriched_cases(spark, data_dir).where(F.col("cross_check").isNull())
     return e.groupBy("requester_skill").agg(
         F.count(F.lit(1)).alias("fallback_rows"),
         F.count_if(~F.col("matched")).alias("unmatched_rows"),
@@ -170,9 +183,8 @@ def category_group_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category rates of the newest exports rolled up to category groups."""
-    cases, res = latest_rate_inputs(spark, data_dir)
     lookup = group_lookup(read_table(spark, data_dir, "category_groups"))
-    cats = category_rates(cases, res)
+    cats = rate_report(spark, data_dir)
     grouped = map_groups(cats, "category", lookup).groupBy("group_name").agg(
         F.sum("resolve_count").cast("bigint").alias("resolve_count"),
         F.sum("case_count").cast("bigint").alias("case_count"),

@@ -21,12 +21,12 @@ from casemetrics.functions.text import ustrip
 from casemetrics.operators.dedup import keep_first
 from casemetrics.operators.enrich import enrich
 from casemetrics.plans import sqlparts as q
-from casemetrics.plans.rate import latest_rate_inputs
+from casemetrics.plans.cleaning import weekly_cases, weekly_resolutions
+from casemetrics.plans.lookups import latest_first_resolutions
+from casemetrics.plans.rate import latest_enriched_cases
 from casemetrics.sources.tables import latest_export, latest_export_time, null_na_cells, read_table
 
 CFG = ReportConfig()
-CASE_TRIMMED = ("case_id", "requester", "resolver", "requester_skill", "gap", "site")
-RESOLUTION_TRIMMED = ("case_id", "associate", "supervisor", "category")
 REGIONAL_COLUMNS = (
     "source_file", "line_no", "case_id", "gap", "question", "case_ts", "site", "skill",
     "requester", "category", "resolver", "advisor_comments", "week_no",
@@ -34,12 +34,7 @@ REGIONAL_COLUMNS = (
 
 
 def weekly_inputs(cases: DataFrame, resolutions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """NA texts to null; identity, team and category columns trimmed."""
-    cases = null_na_cells(cases)
-    cases = cases.withColumns({c: ustrip(c) for c in CASE_TRIMMED})
-    resolutions = null_na_cells(resolutions)
-    resolutions = resolutions.withColumns({c: ustrip(c) for c in RESOLUTION_TRIMMED})
-    return cases, resolutions
+    return weekly_cases(cases), weekly_resolutions(resolutions)
 
 
 def latest_weekly_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -61,6 +56,12 @@ def enriched_ignore_case(cases: DataFrame, resolutions: DataFrame, by: Sequence[
     return enrich(cases, resolutions, ignore_case=True, by=by)
 
 
+def latest_enriched_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest case rows with their categories from the stored first resolutions."""
+    cases = weekly_cases(latest_export(read_table(spark, data_dir, "case_rows")))
+    return enrich(cases, None, ignore_case=True, first=latest_first_resolutions(spark, data_dir, ignore_case=True))
+
+
 def regional_case_rows(
     enriched: DataFrame, cfg: ReportConfig = CFG, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -101,27 +102,36 @@ def scorecard(
     week_no: Column,
     cfg: ReportConfig = CFG,
     by: Sequence[str] = (),
+    enriched: DataFrame | None = None,
 ) -> DataFrame:
     """One row per associate with an eligible resolution.
 
     ``week_no`` is a column expression so that the history can derive it
-    from each export's date.
+    from each export's date.  ``enriched`` can give the cases with their categories.
     """
-    enriched = enriched_ignore_case(cases, resolutions, by)
-    regional = regional_case_rows(enriched, cfg, by)
+    enriched = enriched or enriched_ignore_case(cases, resolutions, by)
+    regional, eligible = regional_case_rows(enriched, cfg, by), eligible_resolution_rows(resolutions, cfg, by)
+    return scorecard_of(regional, eligible, requester_sites(cases, by), week_no, by)
+
+
+def requester_sites(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The site on the first case row of every requester, names compared ignoring case."""
+    return keep_first(
+        cases.select(*by, F.lower("requester").alias("_site_key"), "site", "source_file", "line_no"),
+        [*by, "_site_key"], values=["site"],
+    )
+
+
+def scorecard_of(regional: DataFrame, eligible: DataFrame, sites: DataFrame, week_no: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The scorecard of selected cases and resolutions."""
     case_counts = regional.groupBy(*by, "requester").agg(
         F.count(F.lit(1)).alias("case_count"),
         F.count_if(is_invalid_loose("gap")).alias("invalid_case_count"),
     )
-    eligible = eligible_resolution_rows(resolutions, cfg, by)
     res_counts = eligible.groupBy(*by, "associate").agg(
         F.count(F.lit(1)).alias("resolve_count"),
         F.min_by("supervisor", F.struct("source_file", "line_no")).alias("manager"),
     )
-    sites = keep_first(
-        cases.select(*by, F.lower("requester").alias("_site_key"), "site", "source_file", "line_no"),
-        [*by, "_site_key"], values=["site"],
-    )
     cc = case_counts.select(*[F.col(b).alias(f"_c_{b}") for b in by], "requester", "case_count", "invalid_case_count")
     st = sites.select(*[F.col(b).alias(f"_s_{b}") for b in by], "_site_key", "site")
     out = res_counts.join(
@@ -163,16 +173,14 @@ def previous_week(as_of: dt.date) -> int:
 
 def enrich_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every newest case row with its case-insensitive resolution category."""
-    cases, res = latest_weekly_inputs(spark, data_dir)
-    return enriched_ignore_case(cases, res).select(
+    return latest_enriched_ignore_case(spark, data_dir).select(
         "source_file", "line_no", "case_id", "requester", "matched", "cross_check", "enriched_category"
     )
 
 
 def regional_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest case rows of the regional team and categories, with date and ISO week."""
-    cases, res = latest_weekly_inputs(spark, data_dir)
-    return regional_case_rows(enriched_ignore_case(cases, res))
+    return regional_case_rows(latest_enriched_ignore_case(spark, data_dir))
 
 
 def invalid_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +217,7 @@ def weekly_scorecard(spark: SparkSession, data_dir: str, as_of: dt.date | None =
         latest = latest_export_time(res_raw)
         as_of = latest.date() if latest else dt.date.today()
     cases, res = latest_weekly_inputs(spark, data_dir)
-    return scorecard(cases, res, F.lit(previous_week(as_of)))
+    return scorecard(cases, res, F.lit(previous_week(as_of)), enriched=latest_enriched_ignore_case(spark, data_dir))
 
 
 def enrichment_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,11 +226,10 @@ def enrichment_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     Both enrichments are attached to the same rows, so repeated lines are
     never paired with each other's copies.
     """
-    cases, res = latest_rate_inputs(spark, data_dir)
-    exact = enrich(cases, res, ignore_case=False).withColumnRenamed("enriched_category", "exact_category")
+    exact = latest_enriched_cases(spark, data_dir).withColumnRenamed("enriched_category", "exact_category")
     exact = exact.drop("matched", "cross_check").withColumn("_skill_t", ustrip("requester_skill"))
-    res_t = res.withColumns({c: ustrip(c) for c in RESOLUTION_TRIMMED})
-    both = enrich(exact, res_t, ignore_case=True, skill_col="_skill_t")
+    first = latest_first_resolutions(spark, data_dir, ignore_case=True)
+    both = enrich(exact, None, ignore_case=True, skill_col="_skill_t", first=first)
     return both.where(~F.col("exact_category").eqNullSafe(F.col("enriched_category"))).select(
         "source_file", "line_no", "exact_category", F.col("enriched_category").alias("ignore_case_category")
     )

@@ -25,7 +25,8 @@ def test_rate_bundle_replaces_previous_report(spark, sf_small):
     second = bundles.write_rate_report(spark, sf_small, out)
     assert first["run"] != second["run"]
     current = bundles.read_bundle(spark, out)
-    assert set(current) == {"source_data", "category_rates", "manager_rates", "coverage"}
+    assert set(current) == {"source_data", "resolution_counts", "category_rates", "manager_rates", "coverage"}
+    assert second["rows"] == {name: table.count() for name, table in current.items()}
     assert _rows(current["category_rates"]) == _rows(rate.rate_report(spark, sf_small))
     cov = current["coverage"].first()
     assert cov["matched_rows"] + cov["fallback_rows"] == cov["total_rows"]

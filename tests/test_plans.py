@@ -40,7 +40,7 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, sf_small):
     # holding a large share of rows reaches the exchange as one row per task
     keep = _plan(rate.keep_first_resolution(spark, sf_small))
     assert "partial_min_by" in keep
-    rates = _plan(rate.rate_report(spark, sf_small))
+    rates = _plan(rate.category_rates(*rate.latest_rate_inputs(spark, sf_small)))
     assert "partial_sum" in rates and "partial_min_by" in rates
 
 
