@@ -119,18 +119,19 @@ def whole_copies(cells: DataFrame, most: int = MOST) -> DataFrame:
     return cells.select("source_id", "size", "docs", "copies", "source", "source_size", "target")
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document: one row per row of ``docs`` (``doc_id, text, source``).
 
     Returns ``doc_id, source, size`` (its words), ``source_size, target`` (words of
     its source in the corpus and wanted), ``copies`` (0 to 2) and ``taken`` (words
-    taken).  Null texts have no words; null sources form one source; documents
-    without words are taken once.  Results repeat exactly on the same rows.
+    taken), and the columns ``keep``.  Null texts have no words; null sources form one
+    source; documents without words are taken once.  Rows that share a ``doc_id``, or have
+    none, are decided one by one.  Results repeat exactly on the same rows.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = stored(docs.select(*keep, "doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     sources = stored(source_targets(sizes), "sources")
     sized = sizes.join(sources.select("source_id", F.col("source").alias("_source")), F.col("source").eqNullSafe(F.col("_source")))
-    sized = stored(sized.select("doc_id", "source_id", "size"), "sized")
+    sized = stored(sized.select(*keep, "doc_id", "source_id", "size"), "sized")
     cells = stored(sized.groupBy("source_id", "size").agg(F.count("*").alias("docs")), "cells")
     balanced = balance(cells, sources)
     plan = stored(whole_copies(cells.join(balanced, "source_id")), "copies")
@@ -138,7 +139,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     return (
         number_rows(sized, ["source_id", "size"], ["doc_id"], "_number").join(plan, ["source_id", "size"])
         .withColumn("copies", (F.floor(F.col("copies") / F.col("docs")) + extra).cast("int"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select(*keep, "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 

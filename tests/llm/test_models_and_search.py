@@ -94,3 +94,33 @@ def test_pipeline_stages_on_small_tables(spark, data_root):
         assert 0 < docs.count() <= 2 * before
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
         assert packed.where("piece = 0").count() == docs.count()
+
+
+def test_pipeline_decides_every_row_by_itself(spark, data_root):
+    """Rows without an id, repeated ids and columns named like the stages' own results."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    columns = ("score", "spans", "copies", "copy", "size", "_row", "fingerprint", "component_id")
+    docs = docs.withColumns({c: F.concat(F.lit(f"{c} of "), F.col("doc_id")) for c in columns})
+    (_, keep_good), *rest, (_, pack) = corpus_pipeline.STAGES
+    good = packing.stored(keep_good(spark, docs, data_dir), "test")
+    assert good.columns == docs.columns and 0 < good.count() < docs.count()
+    changed = F.when(F.col("doc_id") % 3 == 0, None).when(F.col("doc_id") % 3 == 1, 7).otherwise(F.col("doc_id"))
+    counts = []
+    for rows in (good, packing.stored(good.withColumn("doc_id", changed), "test")):
+        for _, stage in rest:
+            rows = packing.stored(stage(spark, rows, data_dir), "test")
+            assert rows.columns == docs.columns
+            assert rows.where(" or ".join(f"{c} <> replace(score, 'score of', '{c} of')" for c in columns)).count() == 0
+            counts.append(rows.count())
+        assert pack(spark, rows, data_dir).where("piece = 0").count() == counts[-1]
+    assert counts[:2] == counts[3:5]
+    assert abs(counts[2] - counts[5]) <= 0.1 * counts[2]  # ids decide which equally long documents are repeated
+
+
+def test_pipeline_without_documents(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = packing.stored(stage(spark, docs, data_dir), "test")
+        assert docs.count() == 0
