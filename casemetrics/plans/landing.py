@@ -20,12 +20,12 @@ from casemetrics.operators.queue import view_lag, view_stats
 from casemetrics.plans import bundles
 from casemetrics.sources import storage
 from casemetrics.sources.csv_exports import load_csv_exports
-from casemetrics.sources.workbooks import read_workbook_sheets
+from casemetrics.sources.workbooks import read_workbook_sheets, warn_of_absent_columns
 
 QUEUE_COLUMNS = ("case_id", "queue", "category", "owner", "transfer_to_review", "in_review", "time_to_close",
                  "create_date", "transfer_date")
-# Columns that no figure of a report depends on; files may lack them.
-CASE_OPTIONAL, RESOLUTION_OPTIONAL, QUEUE_OPTIONAL = ("question", "category"), ("resolution_code", "notes"), ("owner",)
+# Columns that files may lack: no figure depends on them, or a queue view without its filter column holds the whole sheet.
+CASE_OPTIONAL, RESOLUTION_OPTIONAL, QUEUE_OPTIONAL = ("question", "category"), ("resolution_code", "notes"), ("owner", "queue", "category")
 REPORTS = {"rate": bundles.write_rate_report, "weekly": bundles.write_weekly_scorecard,
            "queue": bundles.write_queue_report, "comments": bundles.write_comment_report}
 
@@ -50,7 +50,8 @@ def newest_csv_export(spark: SparkSession, folder: str, headers: dict[str, str],
 def load_newest_exports(spark: SparkSession, folder: str, category_groups: DataFrame, tables_dir: str) -> None:
     """Write the newest export of each kind, and the category list, as the tables that reports read."""
     path, exported_at = newest_export(spark, f"{folder}/queue")
-    queue = read_workbook_sheets(spark, path, QUEUE_COLUMNS, required=[c for c in QUEUE_COLUMNS if c not in QUEUE_OPTIONAL])
+    queue = read_workbook_sheets(spark, path, QUEUE_COLUMNS, required=[c for c in QUEUE_COLUMNS if c not in QUEUE_OPTIONAL], headers=True)
+    queue = queue.where(F.col("row_no").isNotNull()).drop("folder")
     tables = {
         "case_rows": newest_csv_export(spark, f"{folder}/cases", CASE_HEADERS, CASE_OPTIONAL),
         "resolution_rows": newest_csv_export(spark, f"{folder}/resolutions", RESOLUTION_HEADERS, RESOLUTION_OPTIONAL),
@@ -59,6 +60,7 @@ def load_newest_exports(spark: SparkSession, folder: str, category_groups: DataF
     }
     for name, table in tables.items():
         table.write.parquet(f"{tables_dir}/{name}.parquet")
+    warn_of_absent_columns(spark.read.parquet(f"{tables_dir}/queue_rows.parquet"))
 
 
 def write_reports(spark: SparkSession, tables_dir: str, reports_dir: str) -> None:

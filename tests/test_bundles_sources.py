@@ -10,7 +10,7 @@ import pytest
 from casemetrics.plans import bundles, comments, rate
 from casemetrics.sources.csv_exports import MissingColumnsError, load_csv_exports
 from casemetrics.sources.files import newest_file
-from casemetrics.sources.workbooks import read_workbook_sheets
+from casemetrics.sources.workbooks import read_workbook_sheets, warn_of_absent_columns
 
 from compare import rows_of
 
@@ -107,6 +107,19 @@ def test_workbook_reader_matches_headers(spark):
     assert rows == [("Resolved Cases", 2, "4001", "3", None), ("Resolved Cases", 4, None, None, None)]
 
 
+def test_workbook_reader_tells_which_columns_a_sheet_lacks(spark, caplog):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "review_queue_20260907_000.xlsx"), "wb") as fh:
+        fh.write(_shared_string_workbook())
+    df = read_workbook_sheets(spark, folder, ["case_id", "queue"], sheets=["Resolved Cases", "Notes"], headers=True)
+    rows = [tuple(r) for r in df.select("sheet", "row_no", "case_id", "absent_columns", "folder").collect()]
+    name = os.path.basename(folder)
+    assert rows == [("Resolved Cases", 2, "4001", ["queue"], name), ("Resolved Cases", 4, None, ["queue"], name),
+                    ("Resolved Cases", None, None, ["queue"], name), ("Notes", None, None, ["case_id", "queue"], name)]
+    warn_of_absent_columns(df)
+    assert caplog.text.count("has no columns") == 2
+
+
 def test_workbook_reader_names_what_is_missing(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "review_queue_20260907_000.xlsx"), "wb") as fh:

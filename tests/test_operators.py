@@ -145,6 +145,17 @@ def test_queue_statistics_and_histogram(spark):
     assert {r["average"] for r in view_stats(empty, QUEUE_VIEWS).collect()} == {0.0}
 
 
+def test_views_without_their_filter_column_hold_the_whole_sheet(spark, caplog):
+    # made up for the test: the second sheet lacks the column that its view filters by
+    views = (QueueView("High", "S", "queue", "hv"), QueueView("Other", "T", "queue", "hv"))
+    df = spark.createDataFrame([("S", "hv", []), ("S", "lv", []), ("T", None, ["queue"]), ("T", None, ["queue"])],
+                               "sheet string, queue string, absent_columns array<string>")
+    assert sorted(r["view"] for r in view_rows(df, views).collect()) == ["High", "Other", "Other"]
+    assert sorted(r["view"] for r in view_rows(df.drop("absent_columns"), views).collect()) == ["High"]
+    assert sorted(r["view"] for r in view_rows(df.select("sheet"), views).collect()) == ["High", "High", "Other", "Other"]
+    assert "holds the whole sheet" in caplog.text
+
+
 def test_exact_percentiles_match_numpy(spark):
     import numpy as np
 
