@@ -6,6 +6,7 @@ enrichment from the newest resolution export, mapped to category groups.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from casemetrics.plans import sqlparts as q
 from casemetrics.plans.cleaning import rate_cases, rate_resolutions
 from casemetrics.plans.lookups import latest_first_resolutions
 from casemetrics.plans.rate import enriched_cases, group_lookup, map_groups
+from casemetrics.session import state_root
+from casemetrics.sources import storage
 from casemetrics.sources.tables import latest_export, read_table
 
 
@@ -65,6 +68,29 @@ def classify_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def known_scores(spark: SparkSession, root: str) -> DataFrame | None:
+    """All texts scored so far below a folder, each once; None if there are none."""
+    batches = [f"{root}/{n}" for n in storage.list_names(spark, root) if storage.exists(spark, f"{root}/{n}/_SUCCESS")]
+    if not batches:
+        return None
+    # Two sessions may have scored a text at the same time, with the same result.
+    return spark.read.schema("text string, best_tag string, best_score double").parquet(*batches).dropDuplicates(["text"])
+
+
+def remembered_scores(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """``text, best_tag, best_score`` of distinct texts; only those never seen before are scored.
+
+    Scores are kept below the state folder, apart for each list of tags.  A batch counts
+    once Spark has completed it.
+    """
+    root = f"{state_root(spark)}/comment_scores/{storage.dataset_id(*COMMENT_TAGS)}"
+    known = known_scores(spark, root)
+    new = texts if known is None else texts.join(known, "text", "left_anti")
+    scored = new.repartition("text").withColumn("_s", best_tag_scores(F.col("text"), COMMENT_TAGS))
+    scored.select("text", "_s.best_tag", "_s.best_score").write.parquet(f"{root}/{uuid.uuid4().hex}")
+    return texts.join(known_scores(spark, root), "text")
+
+
 def fuzzy_tag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best tag and score for every distinct short normalized comment of all exports."""
     lo, hi = candidate_length_bounds(COMMENT_TAGS, FUZZY_THRESHOLD)
@@ -75,11 +101,8 @@ def fuzzy_tag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.length("text").between(lo, hi))
         .distinct()
     )
-    scored = texts.withColumn("_s", best_tag_scores(F.col("text"), COMMENT_TAGS))
-    return scored.select(
-        "text", F.col("_s.best_tag").alias("best_tag"), F.col("_s.best_score").alias("best_score"),
-        (F.col("_s.best_score") >= FUZZY_THRESHOLD).alias("matched"),
-    )
+    scored = remembered_scores(spark, texts)
+    return scored.select("text", "best_tag", "best_score", (F.col("best_score") >= FUZZY_THRESHOLD).alias("matched"))
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

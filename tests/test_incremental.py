@@ -182,3 +182,23 @@ def test_compaction_keeps_every_export_once(spark, sf_small):
     store.compact()
     assert before > 1 and len(store._entries()) == 1
     assert _rows(history.tag_count_history(spark, sf_small)) == stepwise
+
+
+def test_only_unseen_comments_are_scored(spark, sf_small):
+    from casemetrics.session import state_root
+    from casemetrics.sources import storage
+
+    _fresh_checkpoint(spark)
+    whole = _rows(comments.fuzzy_tag_scores(spark, sf_small))
+    _fresh_checkpoint(spark)
+    cases = read_table(spark, sf_small, "case_rows")
+    newest = F.col("exported_at").isin(*ntz_literals(export_times(cases)[-2:]))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cases.where(~newest).write.parquet(f"{folder}/case_rows.parquet")
+    before = comments.fuzzy_tag_scores(spark, folder).count()
+    cases.where(newest).write.mode("append").parquet(f"{folder}/case_rows.parquet")
+    assert _rows(comments.fuzzy_tag_scores(spark, folder)) == whole
+    assert comments.fuzzy_tag_scores(spark, folder).count() == len(whole)
+    root = f"{state_root(spark)}/comment_scores/{storage.dataset_id(*comments.COMMENT_TAGS)}"
+    sizes = sorted(spark.read.parquet(f"{root}/{n}").count() for n in storage.list_names(spark, root))
+    assert 0 < before < len(whole) and sizes == sorted([before, len(whole) - before, 0])
