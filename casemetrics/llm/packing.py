@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,29 +46,35 @@ def word_encoder(definition: str, known: dict[str, bytes]):
         quick.normalizer = normalizers.Lowercase()
 
     def learn(new: set[str]) -> None:
-        composed = {w for w in new if composed_only and unicodedata.is_normalized("NFC", w)}
+        composed = set()
+        if composed_only:
+            # Most batches hold composed words only, which one look at all of them shows.
+            whole = unicodedata.is_normalized("NFC", " ".join(new))
+            composed = new if whole else {w for w in new if unicodedata.is_normalized("NFC", w)}
         for tokenizer, words in ((quick, list(composed)), (full, list(new - composed))):
             for at in range(0, len(words), 10_000):
                 part = words[at : at + 10_000]
-                for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, dtype="<u4").tobytes()
+                ids = [found.ids for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+                ends = accumulate((4 * len(x) for x in ids), initial=0)
+                known.update((word, data[start:end]) for word, (start, end) in zip(part, pairwise(ends)))
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > KNOWN_WORDS:
             known.clear()
         known[""] = b""
-        split = [x.replace("\n", " ").split(" ") for x in texts]
-        new = set().union(*split) - known.keys()
         if composed_only:
-            # Most new words are known ones in another case or before a full stop or comma.
             # Two letters change with their neighbours when lower-cased and are left to the tokenizer.
-            ends = {w: w[-1:] if w[-1] in ".," and w[-2:-1].isalpha() else "" for w in new if "\u03a3" not in w and "\u0130" not in w}
-            stems = {w: (w[:-1] if end else w).lower() for w, end in ends.items()}
-            learn((new - ends.keys()) | ({*stems.values(), ".", ","} - known.keys()))
-            for word, end in ends.items():
-                known[word] = known[stems[word]] + known[end]
-        else:
-            learn(new)
+            texts = [x if "\u03a3" in x or "\u0130" in x else x.lower() for x in texts]
+        split = [x.replace("\n", " ").split(" ") for x in texts]
+        new = set().union(*split).difference(known)  # looks up the new words, not all known ones
+        ended = []
+        if composed_only:
+            # Many new words are known ones before a full stop or comma.
+            ended = [w for w in new if w[-1] in ".," and w[-2:-1].isalpha() and "\u03a3" not in w and "\u0130" not in w]
+            new = new.difference(ended) | {".", ",", *(w[:-1] for w in ended)}.difference(known)
+        learn(new)
+        known.update((w, known[w[:-1]] + known[w[-1]]) for w in ended)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
