@@ -90,8 +90,8 @@ def token_pieces(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    # A worker process keeps its copy of a broadcast value, so its tasks share the words they have met.
-    known = docs.sparkSession.sparkContext.broadcast({})
+    # A worker process keeps its copy of a broadcast value, so its tasks share one encoder and the words it has met.
+    kept = docs.sparkSession.sparkContext.broadcast({})
     end = np.array([end_id], dtype="<u4").tobytes()
     step = 4 * sequence_tokens
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
@@ -99,7 +99,9 @@ def token_pieces(
 
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = word_encoder(definition, known.value)
+        if not kept.value:
+            kept.value["encode"] = word_encoder(definition, {})
+        encode = kept.value["encode"]
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
