@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     HashingTF,
@@ -41,6 +41,18 @@ from casemetrics.sources import storage
 from casemetrics.sources.tables import latest_export_time, read_table
 
 
+def stored_model(spark: SparkSession, model: Model) -> Model:
+    """A fitted model, written below the session's checkpoint folder and read back.
+
+    A newly fitted classifier of two classes keeps a training summary that refers to the
+    session, and a session that has observed metrics of any query can't be sent to tasks.
+    The stored model has no summary, so it scores rows whatever the session did before.
+    """
+    path = f"{state_root(spark)}/models/{uuid.uuid4().hex}"
+    model.save(path)
+    return type(model).load(path)
+
+
 def requester_history(lines: DataFrame) -> DataFrame:
     """Per (requester, export): requests and invalid requests in earlier exports.
 
@@ -106,7 +118,7 @@ def invalid_case_model(spark: SparkSession, data_dir: str) -> DataFrame:
         features = invalid_case_features_pipeline().fit(train)
         vectors = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
-        model = classifier.fit(vectors)
+        model = stored_model(spark, classifier.fit(vectors))
         scored = model.transform(features.transform(data.where(F.col("exported_at") == ntz_literal(newest))))
         out = f"{state_root(spark)}/invalid_case_scores/{storage.dataset_id(data_dir)}/{uuid.uuid4().hex}"
         scored.select(
@@ -153,7 +165,7 @@ def tag_texts(train: DataFrame, texts: DataFrame) -> DataFrame:
     """Learn tags from ``train`` and add ``predicted_label`` and ``confidence`` to ``texts``."""
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = comment_tag_pipeline().fit(train)
+        model = stored_model(train.sparkSession, comment_tag_pipeline().fit(train))
     finally:
         train.unpersist()
     model.stages[0].setHandleInvalid("keep")

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from difflib import SequenceMatcher
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from casemetrics.functions.temporal import ntz_literal, ntz_literals
@@ -175,3 +176,21 @@ def test_invalid_model_scores_newest_export(spark, sf_small):
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     # never worse than always predicting the majority class, by more than a little
     assert stats[2] >= max(stats[3], 1 - stats[3]) - 0.05
+
+
+def test_models_score_rows_after_a_query_was_observed(spark, tmp_path):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+
+    # made up for the test: questions about passwords are marked invalid
+    asked = [("2026-01-05", i, f"person{i % 3}", "how do i reset my password" if i % 2 else "which queue takes this case", "Invalid andon" if i % 2 else "None")
+             for i in range(20)]
+    asked += [("2026-01-12", 0, "person0", "reset my password", "Invalid andon"), ("2026-01-12", 1, "person1", "which queue", "None")]
+    spark.createDataFrame(asked, "day string, line_no long, requester string, question string, gap string").select(
+        F.col("day").cast("timestamp_ntz").alias("exported_at"), F.concat("day", F.lit(".csv")).alias("source_file"), "line_no", "requester",
+        F.lit("Returns").alias("requester_skill"), "question", "gap").write.parquet(f"{tmp_path}/case_rows.parquet")
+    scored = models.invalid_case_model(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r["line_no"], r["label"], r["prediction"]) for r in scored] == [(0, 1.0, 1.0), (1, 0.0, 0.0)]
+
+    # made up for the test: only two different tags
+    texts = spark.createDataFrame([("tool error", "#Tool_error", 3.0), ("please review", "#Review_needed", 3.0)], "text string, rule_label string, weight double")
+    assert {r["text"]: r["predicted_label"] for r in models.tag_texts(texts, texts).collect()} == {"tool error": "#Tool_error", "please review": "#Review_needed"}
