@@ -62,23 +62,28 @@ def process_map(tables: dict[str, DataFrame]) -> DataFrame:
     'start' and its last one leads to 'end'.
     """
     steps = reduce(DataFrame.unionByName, [
-        tables[table].select(filled("case_id").alias("case_id"), parse_export_ts(column).alias("at"), F.lit(place).alias("place"), F.lit(name).alias("step"))
-        for place, (name, table, column) in enumerate(STEPS)])
+        tables[table].select(filled("case_id").alias("case_id"), parse_export_ts(column).alias("at"), F.lit(place).alias("place"))
+        for place, (_, table, column) in enumerate(STEPS, 1)])
     steps = steps.where(F.col("case_id").isNotNull() & F.col("at").isNotNull()).distinct()
+    start, end = 0, len(STEPS) + 1
     order = Window.partitionBy("case_id").orderBy("at", "place")
     moves = steps.withColumns({
-        "came_from": F.coalesce(F.lag("step").over(order), F.lit("start")), "goes_on": F.lead("step").over(order).isNotNull(),
-        "hours": F.timestamp_diff("SECOND", F.lag("at").over(order), F.col("at")) / 3600})
-    entered = F.struct(F.col("came_from").alias("from_event"), F.col("step").alias("to_event"), "hours")
-    ended = F.struct(F.col("step").alias("from_event"), F.lit("end").alias("to_event"), F.lit(None).cast("double").alias("hours"))
-    moves = moves.select("case_id", F.inline(F.when(F.col("goes_on"), F.array(entered)).otherwise(F.array(entered, ended))))
-    pair = ["from_event", "to_event"]
-    counts = (
-        moves.groupBy("case_id", *pair).agg(F.count(F.lit(1)).alias("_times"))
-        .groupBy(*pair).agg(F.sum("_times").alias("transitions"), F.count(F.lit(1)).alias("cases"))
-    )
-    times = exact_percentiles(moves.where(F.col("hours").isNotNull()), pair, "hours", (0.5, 0.9))
-    return counts.join(times, pair, "left").select(*counts.columns, F.col("_p0").alias("median_hours"), F.col("_p1").alias("tp90_hours"))
+        "came_from": F.coalesce(F.lag("place").over(order), F.lit(start)), "goes_on": F.lead("place").over(order).isNotNull(),
+        "hours": F.coalesce(F.timestamp_diff("SECOND", F.lag("at").over(order), F.col("at")) / 3600, F.lit(0.0))})
+    # One bit for each way between two steps: the rows are in order of cases already, so a
+    # case's first move on each way is found without keeping all cases and ways in memory.
+    moves = moves.withColumn("way", F.expr("shiftleft(1L, came_from * 8 + place)"))
+    gone = F.bit_or("way").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    moves = moves.withColumn("first", F.coalesce(gone.bitwiseAND(F.col("way")) == 0, F.lit(True)))
+    entered = F.struct(F.col("came_from").alias("from_place"), F.col("place").alias("to_place"), "hours", "first")
+    ended = F.struct(F.col("place").alias("from_place"), F.lit(end).alias("to_place"), F.lit(0.0).alias("hours"), F.lit(True).alias("first"))
+    moves = moves.select(F.inline(F.when(F.col("goes_on"), F.array(entered)).otherwise(F.array(entered, ended))))
+    ways = exact_percentiles(moves, ["from_place", "to_place"], "hours", (0.5, 0.9), {"cases": F.count_if("first")})
+    names = F.array(*map(F.lit, ("start", *(name for name, _, _ in STEPS), "end")))
+    timed = (F.col("from_place") != start) & (F.col("to_place") != end)
+    return ways.select(
+        names[F.col("from_place")].alias("from_event"), names[F.col("to_place")].alias("to_event"), F.col("_n").alias("transitions"), "cases",
+        F.when(timed, F.col("_p0")).alias("median_hours"), F.when(timed, F.col("_p1")).alias("tp90_hours"))
 
 
 def case_process_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Plan checks: filters reach the scan, no cartesian products, no row-at-a-time Python."""
 
+import re
+
 import pytest
 
-from casemetrics.plans import comments, exports, queue, rate, weekly
+from casemetrics.plans import comments, exports, queue, rate, weekly, workload
 
 
 def _plan(df) -> str:
@@ -60,3 +62,21 @@ def test_skewed_keys_give_exact_results(spark):
     for cid, assoc, _, cat, _, ln in sorted(rows, key=lambda r: r[5]):
         want.setdefault((cid, assoc), cat)
     assert got == want
+
+
+def test_process_map_counts_circles_without_keeping_all_cases_in_memory(spark):
+    # made up for the test: case A goes back from its answer to a new question, case B is only resolved
+    answers = [("A", f"2026-01-0{day} 08:00:00", f"2026-01-0{day} {hour}:00:00") for day, hour in ((2, 10), (3, 12), (3, 12))]
+    tables = {
+        "queue_rows": spark.createDataFrame([("A", "2026-01-01", None)], "case_id string, create_date string, transfer_date string"),
+        "answer_rows": spark.createDataFrame(answers, "case_id string, raised_at string, answered_at string"),
+        "resolution_rows": spark.createDataFrame([("A", "2026-01-04"), ("B", "2026-01-04"), (None, "2026-01-04")], "case_id string, resolved_at string"),
+    }
+    ways = workload.process_map(tables)
+    # Cases are grouped only to drop repeated steps; a table of all cases and ways would fill a task's memory.
+    grouped = {re.sub(r"#\d+", "", keys) for keys in re.findall(r"Aggregate\(keys=\[([^\]]*case_id[^\]]*)\]", _plan(ways))}
+    assert grouped == {"case_id, at, place"}
+    assert {tuple(r) for r in ways.collect()} == {
+        ("start", "created", 1, 1, None, None), ("created", "asked", 1, 1, 32.0, 32.0), ("asked", "answered", 2, 1, 3.0, 3.8),
+        ("answered", "asked", 1, 1, 22.0, 22.0), ("answered", "resolved", 1, 1, 12.0, 12.0), ("start", "resolved", 1, 1, None, None),
+        ("resolved", "end", 2, 2, None, None)}
